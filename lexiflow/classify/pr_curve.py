@@ -7,8 +7,10 @@ is the trapezoid sum along recall, as MLlib's ``BinaryClassificationMetrics``
 computes it without binning.
 
 A point needs the counts of all rows scoring at least ``s``: a running total in
-score order. ``operators.ordering.running_totals`` computes it over range
-partitions, so no group's curve is ever gathered into one task. Scores are rounded
+score order. A curve with a checked, bounded number of points is summed by a
+window per group; a larger or single global curve goes through
+``operators.ordering.running_totals`` over range partitions, so no unbounded
+curve is ever gathered into one task. Scores are rounded
 (``digits``) before grouping, so scores that differ only by floating-point noise
 form one point.
 """
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.operators.ordering import running_totals
@@ -51,15 +53,38 @@ def curve_counts(
     )
 
 
-def _area_from_points(points: DataFrame, group_by: Sequence[str]) -> DataFrame:
+# Largest curve (in distinct scores) that one task may sort on its own.
+MAX_POINTS_PER_TASK = 5_000_000
+
+
+def _cumulative(points: DataFrame, group_by: Sequence[str], max_group_points: int | None) -> DataFrame:
+    """Points with ``tp_cum, n_cum`` (running, by descending score) and ``P`` per group.
+
+    When every group is known to hold at most ``MAX_POINTS_PER_TASK`` points, a
+    window per group does it in one shuffle. Otherwise (or when the size is
+    unknown and too large) the running totals are computed over range partitions.
+    """
+    if group_by and max_group_points is None:
+        max_group_points = points.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0
+    if group_by and max_group_points <= MAX_POINTS_PER_TASK:
+        order = Window.partitionBy(*group_by).orderBy(F.desc("score"))
+        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*group_by)
+        return points.select(
+            "*",
+            F.sum("tp").over(running).alias("tp_cum"),
+            F.sum("n").over(running).alias("n_cum"),
+            F.sum("tp").over(whole).alias("P"),
+        )
+    cum = running_totals(points, [F.desc("score")], ["tp", "n"], group_by, with_totals=True)
+    return cum.withColumnRenamed("tp_total", "P")
+
+
+def _area_from_points(
+    points: DataFrame, group_by: Sequence[str], max_group_points: int | None = None
+) -> DataFrame:
     """Trapezoid area from per-point counts ``tp, n`` in descending score order."""
-    cum = running_totals(points, [F.desc("score")], ["tp", "n"], group_by)
-    if group_by:
-        positives = points.groupBy(*group_by).agg(F.sum("tp").alias("P"))
-        cum = cum.join(positives, list(group_by))
-    else:
-        total = points.agg(F.sum("tp")).first()[0]
-        cum = cum.withColumn("P", F.lit(total).cast("double"))
+    cum = _cumulative(points, group_by, max_group_points)
     recall = F.col("tp_cum") / F.col("P")
     precision = F.col("tp_cum") / F.col("n_cum")
     prev_tp = F.col("tp_cum") - F.col("tp")
@@ -78,10 +103,15 @@ def area_under_pr(
     weight_col: str | None = None,
     group_by: Sequence[str] = (),
     digits: int | None = SCORE_DIGITS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """``group..., area``: the exact area under the PR curve of each group."""
+    """``group..., area``: the exact area under the PR curve of each group.
+
+    ``max_group_rows`` is an upper bound on the rows of any group, when the caller
+    knows one; it lets small groups use a plain window without counting first.
+    """
     points = curve_counts(scored, score_col, label_col, positive, weight_col, group_by, digits)
-    return _area_from_points(points, group_by)
+    return _area_from_points(points, group_by, max_group_rows)
 
 
 def area_under_pr_binned(

@@ -45,9 +45,13 @@ def grid_scores(
     vocab_size: int,
     grid: Sequence[float],
     num_classes: int = 2,
+    engine: str = "arrow",
 ) -> DataFrame:
     """``grid_index, fold, line_id, indexedLabel, copies, raw_1`` for every validation row.
 
+    ``engine="arrow"`` evaluates the grid with numpy per Arrow batch (fast);
+    ``engine="jvm"`` uses Spark array functions only (kept as a cross-check).
+
     ``rows``: ``line_id, indexedLabel, copies, fold`` (training rows, one per distinct
     line); ``term_counts``: ``line_id, term, count`` restricted to the vocabulary.
     """
@@ -113,6 +117,11 @@ def grid_scores(
         )
     )
 
+    if engine == "arrow":
+        return _arrow_raw_1(scored_rows, grid, v, k)
+    if engine != "jvm":
+        raise ValueError("engine must be 'arrow' or 'jvm'")
+
     def raw_1(a):
         prior = safe_log(F.col("n1_ex") + a) - F.log(F.col("n_ex") + k * a)
         denominator = F.when(
@@ -133,6 +142,79 @@ def grid_scores(
     )
 
 
+# Rows x grid values computed per numpy block, bounding a task's working memory.
+_BLOCK_CELLS = 4_000_000
+
+
+def _arrow_raw_1(scored_rows: DataFrame, grid: Sequence[float], v: float, k: int) -> DataFrame:
+    """``raw_1`` for every grid value, computed per Arrow batch with numpy.
+
+    The same formula as the ``jvm`` engine; the grid is evaluated as one matrix
+    operation per block of rows instead of 201 interpreted lambda calls per term.
+    """
+    import numpy as np
+    import pandas as pd
+
+    grid_values = np.asarray(list(grid), dtype="float64")
+
+    def kernel(batches):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for pdf in batches:
+                n = len(pdf)
+                t1 = pdf["t1"].to_numpy()
+                x = pdf["x"].to_numpy()
+                lengths = np.fromiter((len(a) for a in t1), dtype=np.int64, count=n)
+                sums = np.zeros((n, len(grid_values)))
+                start = 0
+                while start < n:
+                    stop, cells = start, 0
+                    while stop < n and (cells == 0 or cells + lengths[stop] * len(grid_values) <= _BLOCK_CELLS):
+                        cells += lengths[stop] * len(grid_values)
+                        stop += 1
+                    rows = np.nonzero(lengths[start:stop])[0] + start
+                    if len(rows):
+                        flat_t = np.concatenate([t1[i] for i in rows]).astype("float64")
+                        flat_x = np.concatenate([x[i] for i in rows]).astype("float64")
+                        contrib = flat_x[:, None] * np.log(flat_t[:, None] + grid_values[None, :])
+                        offsets = np.concatenate([[0], np.cumsum(lengths[rows])[:-1]])
+                        sums[rows] = np.add.reduceat(contrib, offsets, axis=0)
+                    start = stop
+                n1 = pdf["n1_ex"].to_numpy()[:, None]
+                nn = pdf["n_ex"].to_numpy()[:, None]
+                t1_total = pdf["T1_ex"].to_numpy()[:, None]
+                length = pdf["length"].to_numpy()[:, None]
+                prior = np.log(n1 + grid_values) - np.log(nn + k * grid_values)
+                denominator = np.where(length > 0, length * np.log(t1_total + v * grid_values), 0.0)
+                raw = prior - denominator + sums
+                yield pd.DataFrame(
+                    {
+                        "fold": pdf["fold"],
+                        "line_id": pdf["line_id"],
+                        LABEL: pdf[LABEL],
+                        COPIES: pdf[COPIES],
+                        "raw": list(raw),
+                    }
+                )
+
+    inputs = scored_rows.select(
+        "fold",
+        "line_id",
+        LABEL,
+        COPIES,
+        F.transform("terms", lambda t: t["t1_ex"]).alias("t1"),
+        F.transform("terms", lambda t: t["x"]).alias("x"),
+        "length",
+        "n_ex",
+        "n1_ex",
+        "T1_ex",
+    )
+    out_schema = f"fold int, line_id bigint, {LABEL} double, {COPIES} bigint, raw array<double>"
+    computed = inputs.mapInPandas(kernel, schema=out_schema)
+    return computed.select(
+        "fold", "line_id", LABEL, COPIES, F.posexplode("raw").alias("grid_index", "raw_1")
+    )
+
+
 def cross_validate(
     rows: DataFrame,
     term_counts: DataFrame,
@@ -141,6 +223,7 @@ def cross_validate(
     num_classes: int = 2,
     folds: int = 3,
     digits: int = 12,
+    engine: str = "arrow",
 ) -> DataFrame:
     """``smoothing, mean_area, best``: one row per grid value.
 
@@ -149,8 +232,12 @@ def cross_validate(
     raises an error, as its mean would be undefined.
     """
     grid = list(grid) if grid is not None else smoothing_grid()
-    scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes)
-    areas = area_under_pr(scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold"))
+    scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes, engine)
+    # A (grid value, fold) curve has at most as many points as the fold has rows.
+    largest_fold = rows.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
+    areas = area_under_pr(
+        scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold"), max_group_rows=largest_fold
+    )
     summary = areas.groupBy("grid_index").agg(
         F.avg("area").alias("mean_area"), F.count(F.lit(1)).alias("folds_scored"),
         F.sum(F.when(F.isnan("area") | F.col("area").isNull(), 1).otherwise(0)).alias("undefined"),

@@ -25,10 +25,14 @@ def running_totals(
     values: Sequence[str],
     partition_by: Sequence[str] = (),
     suffix: str = "_cum",
+    with_totals: bool = False,
 ) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over all rows up to and including
     this one, in ``order_by`` order, restarting for each ``partition_by`` group.
 
+    With ``with_totals`` also add ``<value>_total``, the sum over the row's group,
+    taken from the per-partition totals (no second pass over the rows).
+
     Rows that tie on ``order_by`` are summed in an arbitrary but fixed order; give a
     unique order (or aggregate ties first) when that matters.
     """
@@ -48,6 +52,18 @@ def running_totals(
         *partition_by,
         *[F.coalesce(F.sum(f"__tot_{v}").over(before), F.lit(0)).alias(f"__off_{v}") for v in values],
     )
+    extra = []
+    if with_totals:
+        group_totals = totals.groupBy(*partition_by).agg(
+            *[F.sum(f"__tot_{v}").alias(f"{v}_total") for v in values]
+        )
+        if partition_by:
+            offsets = offsets.join(group_totals, list(partition_by))
+            extra = [F.col(f"{v}_total") for v in values]
+        else:
+            # One row summed from one row per range partition: read it as constants.
+            row = group_totals.first()
+            extra = [F.lit(row[f"{v}_total"]).alias(f"{v}_total") for v in values]
     # Without groups the offsets hold one row per range partition: a bounded broadcast.
     if not partition_by:
         offsets = F.broadcast(offsets)
@@ -55,6 +71,7 @@ def running_totals(
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"__run_{v}") + F.col(f"__off_{v}")).alias(f"{v}{suffix}") for v in values],
+        *extra,
     )
 
 

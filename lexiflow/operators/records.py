@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 
 def project_defaults(
@@ -32,12 +31,45 @@ class SchemaMismatch(ValueError):
     """A table does not carry the columns or types a record declares."""
 
 
+# Integral types from narrowest to widest, and the widest integral type each
+# floating type holds exactly.
+_INTEGRAL = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+_EXACT_IN_FLOAT = {T.FloatType: 1, T.DoubleType: 2}
+
+
+def widens(src: T.DataType, dst: T.DataType) -> bool:
+    """True when every value of ``src`` converts to ``dst`` without loss."""
+    if src == dst or isinstance(src, T.NullType):
+        return True
+    if type(src) in _INTEGRAL and type(dst) in _INTEGRAL:
+        return _INTEGRAL.index(type(src)) <= _INTEGRAL.index(type(dst))
+    if type(src) in _INTEGRAL and type(dst) in _EXACT_IN_FLOAT:
+        return _INTEGRAL.index(type(src)) <= _EXACT_IN_FLOAT[type(dst)]
+    if isinstance(src, T.FloatType) and isinstance(dst, T.DoubleType):
+        return True
+    if isinstance(src, T.DecimalType) and isinstance(dst, T.DecimalType):
+        return dst.scale >= src.scale and dst.precision - dst.scale >= src.precision - src.scale
+    if type(src) in _INTEGRAL and isinstance(dst, T.DecimalType):
+        digits = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}[type(src)]
+        return dst.precision - dst.scale >= digits
+    if isinstance(src, T.DateType) and isinstance(dst, (T.TimestampType, T.TimestampNTZType)):
+        return True
+    if isinstance(src, T.ArrayType) and isinstance(dst, T.ArrayType):
+        return widens(src.elementType, dst.elementType)
+    if isinstance(src, T.MapType) and isinstance(dst, T.MapType):
+        return widens(src.keyType, dst.keyType) and widens(src.valueType, dst.valueType)
+    if isinstance(src, T.StructType) and isinstance(dst, T.StructType):
+        have = {f.name: f.dataType for f in src.fields}
+        return all(f.name in have and widens(have[f.name], f.dataType) for f in dst.fields)
+    return False
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Return ``df`` in exactly the shape of ``schema``, or fail.
 
     * a declared column that is missing raises ``SchemaMismatch`` at once;
     * a column that cannot be cast to its declared type without loss raises at once
-      (only widening casts are accepted, through ``DataFrame.to``);
+      (only widening casts are accepted, see ``widens``);
     * a null in a non-nullable column fails the job when the rows are computed.
 
     Columns the schema does not declare are dropped.
@@ -45,11 +77,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise SchemaMismatch(f"missing columns: {', '.join(missing)}")
-    relaxed = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-    try:
-        shaped = df.select(*[F.col(f.name) for f in schema.fields]).to(relaxed)
-    except AnalysisException as exc:
-        raise SchemaMismatch(str(exc)) from exc
+    have = {f.name: f.dataType for f in df.schema.fields}
+    lossy = [
+        f"{f.name} ({have[f.name].simpleString()} -> {f.dataType.simpleString()})"
+        for f in schema.fields
+        if not widens(have[f.name], f.dataType)
+    ]
+    if lossy:
+        raise SchemaMismatch(f"columns that cannot be cast without loss: {', '.join(lossy)}")
     checked = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -58,7 +93,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                 c.isNull(), F.raise_error(F.lit(f"null in required column {f.name}"))
             ).otherwise(c)
         checked.append(c.cast(f.dataType).alias(f.name))
-    return shaped.select(*checked)
+    return df.select(*checked)
 
 
 def not_null_filter(df: DataFrame, col: str) -> DataFrame:
