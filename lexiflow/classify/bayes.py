@@ -47,7 +47,9 @@ def class_statistics(rows: DataFrame, term_counts: DataFrame) -> tuple[DataFrame
     Returns ``(indexedLabel, n)`` and ``(indexedLabel, term, T)``, copies counted.
     """
     class_rows = rows.groupBy(LABEL).agg(F.sum(COPIES).cast("double").alias("n"))
-    weighted = term_counts.join(rows.select("line_id", LABEL, COPIES), "line_id")
+    weighted = term_counts.select("line_id", "term", "count").join(
+        rows.select("line_id", LABEL, COPIES), "line_id"
+    )
     class_terms = weighted.groupBy(LABEL, "term").agg(
         F.sum(F.col("count") * F.col(COPIES)).cast("double").alias("T")
     )
