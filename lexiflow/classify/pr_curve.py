@@ -42,15 +42,19 @@ def curve_counts(
     weight_col: str | None = None,
     group_by: Sequence[str] = (),
     digits: int | None = SCORE_DIGITS,
+    cluster_groups: bool = False,
 ) -> DataFrame:
-    """``group..., score, tp, n``: positives and rows per distinct score."""
+    """``group..., score, tp, n``: positives and rows per distinct score.
+
+    With ``cluster_groups`` the rows are first hash-partitioned by group, so the
+    aggregation and a later window per group reuse that one shuffle.
+    """
     w = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
     pos = F.when(F.col(label_col) == F.lit(positive), w).otherwise(F.lit(0.0))
-    return (
-        scored.select(*group_by, rounded(F.col(score_col), digits).alias("score"), pos.alias("tp"), w.alias("n"))
-        .groupBy(*group_by, "score")
-        .agg(F.sum("tp").alias("tp"), F.sum("n").alias("n"))
-    )
+    points = scored.select(*group_by, rounded(F.col(score_col), digits).alias("score"), pos.alias("tp"), w.alias("n"))
+    if cluster_groups and group_by:
+        points = points.repartition(*group_by)
+    return points.groupBy(*group_by, "score").agg(F.sum("tp").alias("tp"), F.sum("n").alias("n"))
 
 
 # Largest curve (in distinct scores) that one task may sort on its own.
@@ -110,7 +114,10 @@ def area_under_pr(
     ``max_group_rows`` is an upper bound on the rows of any group, when the caller
     knows one; it lets small groups use a plain window without counting first.
     """
-    points = curve_counts(scored, score_col, label_col, positive, weight_col, group_by, digits)
+    small_groups = bool(group_by) and max_group_rows is not None and max_group_rows <= MAX_POINTS_PER_TASK
+    points = curve_counts(
+        scored, score_col, label_col, positive, weight_col, group_by, digits, cluster_groups=small_groups
+    )
     return _area_from_points(points, group_by, max_group_rows)
 
 

@@ -6,9 +6,10 @@ counts once per fold, then scores every grid value in one pass over the
 validation rows:
 
 1. Count each term's class-1 occurrences per fold; a fold's training counts are
-   the totals minus its own.
+   the totals minus its own. This table has at most folds x vocabulary rows, so
+   it is broadcast (behind a row check) to the validation rows.
 2. Give each validation row the training counts of its terms (zero for unseen
-   terms) and merge the terms that share a count, which shrinks the next step.
+   terms); rows stay partitioned by line id, so this needs one shuffle in all.
 3. For each grid value ``a``, compute ``raw_1`` of the row with the formulas of
    ``bayes`` inside the row (array functions, no join with the grid).
 4. Compute the area under the PR curve by ``raw_1`` per grid value and fold with
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from lexiflow.classify.bayes import LABEL, safe_log
 from lexiflow.classify.encoding import COPIES
 from lexiflow.classify.pr_curve import area_under_pr
+from lexiflow.session import bounded_rows
 
 # The smoothing grid: 0 to 1 in steps of 0.005 (201 values).
 GRID_STEP = 0.005
@@ -46,6 +48,7 @@ def grid_scores(
     grid: Sequence[float],
     num_classes: int = 2,
     engine: str = "arrow",
+    folds: int = 3,
 ) -> DataFrame:
     """``grid_index, fold, line_id, indexedLabel, copies, raw_1`` for every validation row.
 
@@ -59,11 +62,24 @@ def grid_scores(
     v = float(vocab_size)
     spam = F.col(LABEL) == F.lit(1.0)
 
-    weighted = term_counts.join(rows.select("line_id", LABEL, COPIES, "fold"), "line_id")
-    fold_terms = weighted.groupBy("fold", "term").agg(
+    # One row per (validation row, term); rows without vocabulary terms keep one row
+    # with a null term so that they are still scored (by their prior).
+    weighted = rows.select("line_id", LABEL, COPIES, "fold").join(
+        term_counts.select("line_id", "term", "count"), "line_id", "left"
+    )
+    fold_terms = weighted.filter(F.col("term").isNotNull()).groupBy("fold", "term").agg(
         F.sum(F.when(spam, F.col("count") * F.col(COPIES)).otherwise(0)).cast("double").alias("t1_fold")
     )
+    # Class-1 count of each term in the *other* folds: at most folds x vocabulary rows.
     all_terms = fold_terms.groupBy("term").agg(F.sum("t1_fold").alias("t1_all"))
+    fold_ids = F.explode(F.array(*[F.lit(f) for f in range(folds)])).alias("fold")
+    excluded = (
+        all_terms.select("term", "t1_all", fold_ids)
+        .join(fold_terms, ["fold", "term"], "left")
+        .select("fold", "term", (F.col("t1_all") - F.coalesce(F.col("t1_fold"), F.lit(0.0))).alias("t1_ex"))
+    )
+    if bounded_rows(excluded):
+        excluded = F.broadcast(excluded)
 
     # Per-fold constants from the other folds: rows, class-1 rows and class-1 term total.
     fold_rows = rows.groupBy("fold").agg(
@@ -80,41 +96,20 @@ def grid_scores(
         (F.lit(totals["T1"]) - F.col("T1_f")).alias("T1_ex"),
     )
 
-    # Training counts (other folds) of each validation row's terms, merged by count value.
-    val = (
-        weighted.select("fold", "line_id", "term", "count")
-        .join(all_terms, "term", "left")
-        .join(fold_terms, ["fold", "term"], "left")
-        .select(
-            "fold",
-            "line_id",
-            "count",
-            (F.coalesce(F.col("t1_all"), F.lit(0.0)) - F.coalesce(F.col("t1_fold"), F.lit(0.0))).alias("t1_ex"),
-        )
-        .groupBy("fold", "line_id", "t1_ex")
-        .agg(F.sum("count").cast("double").alias("x"))
-        .groupBy("fold", "line_id")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("t1_ex", "x"))).alias("terms"),
-            F.sum("x").alias("length"),
-        )
+    # The rows stay partitioned by line_id from the first join: the lookups are
+    # broadcast and the grouping below needs no further shuffle.
+    entry = F.when(
+        F.col("term").isNotNull(),
+        F.struct(F.coalesce(F.col("t1_ex"), F.lit(0.0)).alias("t1_ex"), F.col("count").cast("double").alias("x")),
     )
-    # Every validation row is scored, also one without vocabulary terms (it gets the prior).
     scored_rows = (
-        rows.select("line_id", LABEL, COPIES, "fold")
-        .join(val, ["fold", "line_id"], "left")
-        .join(F.broadcast(per_fold), "fold")
-        .select(
-            "fold",
-            "line_id",
-            LABEL,
-            COPIES,
-            F.coalesce(F.col("terms"), F.array().cast("array<struct<t1_ex:double,x:double>>")).alias("terms"),
-            F.coalesce(F.col("length"), F.lit(0.0)).alias("length"),
-            "n_ex",
-            "n1_ex",
-            "T1_ex",
+        weighted.join(excluded, ["fold", "term"], "left")
+        .groupBy("line_id", "fold", LABEL, COPIES)
+        .agg(
+            F.array_sort(F.collect_list(entry)).alias("terms"),
+            F.coalesce(F.sum("count"), F.lit(0)).cast("double").alias("length"),
         )
+        .join(F.broadcast(per_fold), "fold")
     )
 
     if engine == "arrow":
@@ -232,7 +227,7 @@ def cross_validate(
     raises an error, as its mean would be undefined.
     """
     grid = list(grid) if grid is not None else smoothing_grid()
-    scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes, engine)
+    scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes, engine, folds)
     # A (grid value, fold) curve has at most as many points as the fold has rows.
     largest_fold = rows.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
     areas = area_under_pr(

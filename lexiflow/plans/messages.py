@@ -154,3 +154,29 @@ SELECT token AS term, CAST(sum(c * copies) AS BIGINT) AS total, CAST(sum(copies)
 FROM per_row GROUP BY token
 ORDER BY total DESC, term LIMIT 262144
 """
+
+
+def _spam_words_sql() -> str:
+    from lexiflow.plans.words import LOWER_WORD_SQL
+
+    words = f"""
+WITH split AS (
+  SELECT line_id, text AS value, string_split_regex(text, '[\\t\\n\\v\\f\\r ,.]+') AS p
+  FROM ({LABELLED_ROWS_SQL}) WHERE label = 'spam'
+), words AS (
+  SELECT CASE WHEN value = '' THEN ['']
+              WHEN p[-1] = '' AND len(p) = 2 AND p[1] = '' THEN []::VARCHAR[]
+              WHEN p[-1] = '' THEN p[1:len(p) - 1]
+              ELSE p END AS w
+  FROM split
+), flat AS (SELECT unnest(w) AS word FROM words)
+SELECT {LOWER_WORD_SQL} AS word, count(*) AS frequency FROM flat GROUP BY 1
+"""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, word) AS BIGINT) AS rank, word,
+       CAST(frequency AS BIGINT) AS frequency
+FROM ({words}) ORDER BY frequency DESC, word LIMIT 10
+"""
+
+
+SPAM_TOP_WORDS_SQL = _spam_words_sql()

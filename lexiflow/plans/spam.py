@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexiflow.classify import bayes, encoding, persist, pr_curve, splits, tuning
 from lexiflow.classify.bayes import LABEL
 from lexiflow.classify.encoding import COPIES
-from lexiflow.plans.messages import labelled_rows, malformed_line_quarantine
+from lexiflow.plans.messages import DISTINCT_LINES_SQL, labelled_rows, malformed_line_quarantine, tokens_sql
 from lexiflow.session import work_path
 
 # The two classes, negative first. Their indices follow the label index, so with
@@ -319,3 +319,143 @@ def model_load_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = persist.load_model(spark, ensure_model(spark, data_dir))
     rows = labelled_rows(spark, data_dir)
     return model.score_text(rows).select("line_id", "label", "raw_0", "raw_1", "probability", "prediction")
+
+
+# -- reference SQL (DuckDB dialect) over a view ``sms_lines`` ---------------------------------
+# The vocabulary here is every token of the labelled lines, which equals the capped
+# vocabulary while a corpus has at most 262,144 distinct tokens. Ham is class 0 and
+# spam class 1, as the label index gives them while ham is the commoner label.
+
+_CLASSIFIED_SQL = f"""
+SELECT line_id, label, text, copies,
+       CASE WHEN label = 'ham' THEN 0.0 ELSE 1.0 END AS indexedLabel,
+       CASE WHEN {splits.SPLIT_HASH_SQL} < 60 THEN 'train' ELSE 'test' END AS split,
+       CAST({splits.FOLD_HASH_SQL} AS INTEGER) AS fold
+FROM ({DISTINCT_LINES_SQL}) WHERE label IN ('ham', 'spam')
+"""
+
+_ROW_TERMS_SQL = f"""
+SELECT line_id, token AS term, count(*) AS c
+FROM ({tokens_sql(f"SELECT line_id, text FROM ({DISTINCT_LINES_SQL})")}) GROUP BY ALL
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+SELECT line_id, label, split FROM (SELECT *, unnest(range(copies)) AS _copy FROM ({_CLASSIFIED_SQL}))
+"""
+
+FOLD_ASSIGNMENT_SQL = f"""
+SELECT line_id, label, fold
+FROM (SELECT *, unnest(range(copies)) AS _copy FROM ({_CLASSIFIED_SQL}) WHERE split = 'train')
+"""
+
+ROW_TERM_COUNTS_SQL = f"""
+WITH lines AS ({DISTINCT_LINES_SQL}), terms AS ({_ROW_TERMS_SQL})
+SELECT line_id, term, count FROM (
+  SELECT t.line_id, t.term, CAST(t.c AS BIGINT) AS count, unnest(range(l.copies)) AS _copy
+  FROM terms t JOIN lines l USING (line_id))
+"""
+
+_COEFFICIENTS_SQL = f"""
+WITH classified AS ({_CLASSIFIED_SQL}), row_terms AS ({_ROW_TERMS_SQL}),
+vocab AS (SELECT DISTINCT term FROM row_terms),
+class_rows AS (SELECT indexedLabel, sum(copies) AS n FROM classified GROUP BY 1),
+class_terms AS (
+  SELECT c.indexedLabel, r.term, sum(r.c * c.copies) AS t
+  FROM classified c JOIN row_terms r USING (line_id) GROUP BY ALL),
+class_totals AS (SELECT indexedLabel, sum(t) AS tc FROM class_terms GROUP BY 1)
+SELECT cr.indexedLabel, v.term,
+       ln((cr.n + 1) / ((SELECT sum(n) FROM class_rows) + 2)) AS log_prior,
+       ln((coalesce(ct.t, 0) + 1) / (tot.tc + (SELECT count(*) FROM vocab))) AS log_prob
+FROM class_rows cr CROSS JOIN vocab v
+JOIN class_totals tot ON tot.indexedLabel = cr.indexedLabel
+LEFT JOIN class_terms ct ON ct.indexedLabel = cr.indexedLabel AND ct.term = v.term
+"""
+
+NAIVE_BAYES_COEFFICIENTS_SQL = _COEFFICIENTS_SQL
+
+NAIVE_BAYES_SCORES_SQL = f"""
+WITH classified AS ({_CLASSIFIED_SQL}), row_terms AS ({_ROW_TERMS_SQL}), coef AS ({_COEFFICIENTS_SQL}),
+priors AS (
+  SELECT max(CASE WHEN indexedLabel = 0 THEN log_prior END) AS p0,
+         max(CASE WHEN indexedLabel = 1 THEN log_prior END) AS p1 FROM coef),
+lik AS (
+  SELECT r.line_id,
+         sum(CASE WHEN k.indexedLabel = 0 THEN r.c * k.log_prob ELSE 0 END) AS l0,
+         sum(CASE WHEN k.indexedLabel = 1 THEN r.c * k.log_prob ELSE 0 END) AS l1
+  FROM row_terms r JOIN coef k USING (term) GROUP BY r.line_id),
+scored AS (
+  SELECT c.line_id, c.indexedLabel, c.copies, p0 + coalesce(l0, 0) AS raw_0, p1 + coalesce(l1, 0) AS raw_1
+  FROM classified c CROSS JOIN priors LEFT JOIN lik USING (line_id))
+SELECT line_id, indexedLabel, raw_0, raw_1,
+       CASE WHEN raw_1 >= raw_0 THEN 1 / (1 + exp(raw_0 - raw_1))
+            ELSE exp(raw_1 - raw_0) / (1 + exp(raw_1 - raw_0)) END AS probability,
+       CASE WHEN raw_1 > raw_0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM (SELECT *, unnest(range(copies)) AS _copy FROM scored)
+"""
+
+
+def pr_area_sql(scored_sql: str, score: str) -> str:
+    """PR area of ``scored_sql`` (rows with ``indexedLabel``) ranked by ``score``."""
+    return f"""
+WITH pts AS (
+  SELECT round({score}, 9) AS score, sum(indexedLabel) AS tp, count(*) AS n FROM ({scored_sql}) GROUP BY 1),
+cum AS (
+  SELECT *, sum(tp) OVER (ORDER BY score DESC) AS tpc, sum(n) OVER (ORDER BY score DESC) AS nc,
+         sum(tp) OVER () AS p FROM pts)
+SELECT sum((tpc / p - (tpc - tp) / p)
+           * (tpc / nc + CASE WHEN nc - n > 0 THEN (tpc - tp) / (nc - n) ELSE tpc / nc END) / 2) AS area
+FROM cum
+"""
+
+
+AREA_BY_SPAM_LIKELIHOOD_SQL = pr_area_sql(NAIVE_BAYES_SCORES_SQL, "raw_1")
+AREA_BY_MARGIN_SQL = pr_area_sql(NAIVE_BAYES_SCORES_SQL, "raw_1 - raw_0")
+
+CROSS_VALIDATION_SQL = f"""
+WITH train AS (SELECT * FROM ({_CLASSIFIED_SQL}) WHERE split = 'train'),
+row_terms AS ({_ROW_TERMS_SQL}),
+vocab_size AS (SELECT count(DISTINCT term) AS v FROM row_terms),
+grid AS (SELECT i, CAST(round(i * 0.005, 3) AS DOUBLE) AS a FROM range(201) t(i)),
+fold_terms AS (
+  SELECT t.fold, r.term, sum(CASE WHEN t.indexedLabel = 1 THEN r.c * t.copies ELSE 0 END) AS t1f
+  FROM train t JOIN row_terms r USING (line_id) GROUP BY ALL),
+all_terms AS (SELECT term, sum(t1f) AS t1 FROM fold_terms GROUP BY term),
+folds AS (
+  SELECT fold, sum(copies) AS n_f, sum(CASE WHEN indexedLabel = 1 THEN copies ELSE 0 END) AS n1_f
+  FROM train GROUP BY fold),
+fold_t1 AS (SELECT fold, sum(t1f) AS t1_f FROM fold_terms GROUP BY fold),
+ex AS (
+  SELECT f.fold, (SELECT sum(n_f) FROM folds) - f.n_f AS n_ex,
+         (SELECT sum(n1_f) FROM folds) - f.n1_f AS n1_ex,
+         (SELECT sum(t1_f) FROM fold_t1) - coalesce(ft.t1_f, 0) AS t1_ex
+  FROM folds f LEFT JOIN fold_t1 ft USING (fold)),
+row_terms_ex AS (
+  SELECT t.fold, t.line_id, r.c, coalesce(a.t1, 0) - coalesce(f.t1f, 0) AS t1ex
+  FROM train t JOIN row_terms r USING (line_id)
+  LEFT JOIN all_terms a ON a.term = r.term
+  LEFT JOIN fold_terms f ON f.fold = t.fold AND f.term = r.term),
+sums AS (
+  SELECT x.fold, x.line_id, g.i, sum(x.c * ln(x.t1ex + g.a)) AS s, sum(x.c) AS len
+  FROM row_terms_ex x CROSS JOIN grid g GROUP BY ALL),
+scores AS (
+  SELECT t.fold, t.indexedLabel, t.copies, g.i,
+         ln(e.n1_ex + g.a) - ln(e.n_ex + 2 * g.a)
+         - CASE WHEN coalesce(s.len, 0) > 0 THEN s.len * ln(e.t1_ex + (SELECT v FROM vocab_size) * g.a) ELSE 0 END
+         + coalesce(s.s, 0) AS raw_1
+  FROM train t CROSS JOIN grid g JOIN ex e ON e.fold = t.fold
+  LEFT JOIN sums s ON s.fold = t.fold AND s.line_id = t.line_id AND s.i = g.i),
+pts AS (
+  SELECT i, fold, round(raw_1, 9) AS score, sum(copies * indexedLabel) AS tp, sum(copies) AS n
+  FROM scores GROUP BY ALL),
+cum AS (
+  SELECT *, sum(tp) OVER w AS tpc, sum(n) OVER w AS nc, sum(tp) OVER (PARTITION BY i, fold) AS p
+  FROM pts WINDOW w AS (PARTITION BY i, fold ORDER BY score DESC)),
+areas AS (
+  SELECT i, fold, sum((tpc / p - (tpc - tp) / p)
+             * (tpc / nc + CASE WHEN nc - n > 0 THEN (tpc - tp) / (nc - n) ELSE tpc / nc END) / 2) AS area
+  FROM cum GROUP BY ALL),
+means AS (SELECT i, avg(area) AS mean_area FROM areas GROUP BY i)
+SELECT CAST(round(i * 0.005, 3) AS DOUBLE) AS smoothing, mean_area,
+       i = (SELECT i FROM means ORDER BY round(mean_area, 12) DESC, i LIMIT 1) AS best
+FROM means
+"""

@@ -77,3 +77,8 @@ TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY frequency DESC, word) AS BIGINT) AS rank, word, frequency
 FROM ({WORD_FREQUENCY_SQL}) ORDER BY frequency DESC, word LIMIT 10
 """
+
+FREQUENCY_RANK_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, word) AS BIGINT) AS rank, word, frequency
+FROM ({WORD_FREQUENCY_SQL})
+"""
