@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,12 @@ def running_totals(
     unique order (or aggregate ties first) when that matters.
     """
     group = [F.col(c) for c in partition_by]
-    ordered = df.repartitionByRange(*group, *order_by).sortWithinPartitions(*group, *order_by)
+    # Range partitioning samples its input before the shuffle; keeping the input
+    # until the checkpoint is written avoids computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(*group, *order_by).sortWithinPartitions(*group, *order_by)
     frozen = freeze(ordered.withColumn(_PART, F.spark_partition_id()))
+    source.unpersist()
 
     within = Window.partitionBy(_PART, *partition_by).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -91,12 +91,16 @@ class SpamCorpus:
 
     @cached_property
     def class_labels(self) -> list[str]:
-        """``ham`` and ``spam`` in label-index order (the classifier's class order)."""
-        found = {
-            r["label"]: r["indexedLabel"]
-            for r in self.label_index.filter(F.col("label").isin(*CLASS_LABELS)).collect()
+        """``ham`` and ``spam`` in label-index order (the classifier's class order):
+        the commoner first, ties by label, as the label index numbers them."""
+        counts = {
+            r["label"]: r["rows"]
+            for r in self.folded.filter(F.col("label").isin(*CLASS_LABELS))
+            .groupBy("label")
+            .agg(F.sum(COPIES).alias("rows"))
+            .collect()
         }
-        return sorted(CLASS_LABELS, key=lambda lab: (found.get(lab, float("inf")), lab))
+        return sorted(CLASS_LABELS, key=lambda lab: (-counts.get(lab, 0), lab))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows with ``text`` -> plus ``tokens`` and ``textVec``."""
