@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.classify import bayes, encoding, persist, pr_curve, splits, tuning
@@ -215,6 +215,23 @@ def area_under_pr_binned(spark: SparkSession, data_dir: str, num_bins: int = 100
     return pr_curve.area_under_pr_binned(_scored_all(SpamCorpus(spark, data_dir)), "raw_1", num_bins=num_bins)
 
 
+def spam_term_lift(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """``rank, term, spam_log_prob, ham_log_prob, lift``: the ``k`` terms whose spam
+    log-probability most exceeds their ham log-probability (model of ``naive_bayes_fit``).
+
+    Explains what the classifier keys on; ties by term.
+    """
+    coef = naive_bayes_fit(spark, data_dir)
+    by_term = coef.groupBy("term").agg(
+        F.max(F.when(F.col(LABEL) == 1.0, F.col("log_prob"))).alias("spam_log_prob"),
+        F.max(F.when(F.col(LABEL) == 0.0, F.col("log_prob"))).alias("ham_log_prob"),
+    ).withColumn("lift", F.col("spam_log_prob") - F.col("ham_log_prob"))
+    order = [F.desc("lift"), F.asc("term")]
+    head = by_term.orderBy(*order).limit(k)
+    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return ranked.select("rank", "term", "spam_log_prob", "ham_log_prob", "lift")
+
+
 # -- tuning, saving and scoring -------------------------------------------------------------------
 
 
@@ -463,3 +480,13 @@ SELECT CAST(round(i * 0.005, 3) AS DOUBLE) AS smoothing, mean_area,
        i = (SELECT i FROM means ORDER BY round(mean_area, 12) DESC, i LIMIT 1) AS best
 FROM means
 """
+
+SPAM_TERM_LIFT_SQL = f"""
+WITH coef AS ({_COEFFICIENTS_SQL}), by_term AS (
+  SELECT term, max(CASE WHEN indexedLabel = 1 THEN log_prob END) AS spam_log_prob,
+         max(CASE WHEN indexedLabel = 0 THEN log_prob END) AS ham_log_prob
+  FROM coef GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY spam_log_prob - ham_log_prob DESC, term) AS BIGINT) AS rank,
+       term, spam_log_prob, ham_log_prob, spam_log_prob - ham_log_prob AS lift
+FROM by_term ORDER BY lift DESC, term LIMIT 20
+"""

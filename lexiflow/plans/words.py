@@ -82,3 +82,29 @@ FREQUENCY_RANK_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY frequency DESC, word) AS BIGINT) AS rank, word, frequency
 FROM ({WORD_FREQUENCY_SQL})
 """
+
+
+def relay_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``host, rank, word, frequency``: the ten most frequent words of each relay.
+
+    One relay delivers a large share of the lines, many of them the same canned
+    text; the per-(host, word) count is folded map-side before the shuffle, and the
+    per-host top ten is a window group limit, so the hot relay costs no more than
+    the others after the first aggregation.
+    """
+    lines = stream_lines_table(spark, data_dir).select("host", "value")
+    counts = freq_ops.keyed_frequency(freq_ops.line_words(lines, "value", keep=["host"]), keys=["host"])
+    return freq_ops.top_k(counts, k, keys=["host"])
+
+
+RELAY_TOP_WORDS_SQL = f"""
+WITH words AS (
+  SELECT s.host, {LOWER_WORD_SQL} AS word
+  FROM ({STREAM_WORDS_SQL}) w JOIN (SELECT DISTINCT line_id, host FROM stream_lines) s USING (line_id)
+), counts AS (
+  SELECT host, word, CAST(count(*) AS BIGINT) AS frequency FROM words GROUP BY ALL
+)
+SELECT host, rank, word, frequency FROM (
+  SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY frequency DESC, word) AS BIGINT) AS rank,
+         word, frequency FROM counts) WHERE rank <= 10
+"""
