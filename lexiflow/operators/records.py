@@ -1,4 +1,4 @@
-"""Record-level operators: projections to a record shape, schema contracts,
+"""Record-level operators: projections to a record shape, schema checks,
 null and label filters, unions and previews."""
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def records_source(
 ) -> DataFrame:
     """A small table from literal records, keeping nulls, typed by ``schema``.
 
-    Meant for lookup tables and fixtures; large inputs arrive as files.
+    Meant for lookup tables and small test inputs; large inputs arrive as files.
     """
     return spark.createDataFrame(list(rows), schema=schema)
 
