@@ -92,9 +92,11 @@ def profile_title_upsert(
     """Overwrite each profile's job title with every matching employment row's title.
 
     A match with a null title overwrites a known one; profiles without a match stay.
-    The updated table is written (replacing an earlier one) and returned.
+    The updated table is written (replacing an earlier one) and returned. The
+    profile rows are built afresh rather than read from the profile table, so this
+    job never replaces files that another job's result still reads.
     """
-    profiles = profile_enrichment(spark, data_dir, show=False)
+    profiles = build_profiles(spark, data_dir)
     updated = joins.upsert_field(profiles, employment(spark, data_dir), "jobTitle")
     output = output or work_path(spark, "profiles_updated", data_dir)
     updated.write.mode("overwrite").parquet(output)
@@ -110,7 +112,7 @@ def full_outer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six profile rows, shown with cells untruncated."""
-    return records.preview(profile_enrichment(spark, data_dir, show=False), 6)
+    return records.preview(build_profiles(spark, data_dir), 6)
 
 
 def prefix_values(spark: SparkSession, data_dir: str, prefix: str = "number") -> DataFrame:
