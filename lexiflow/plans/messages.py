@@ -42,9 +42,9 @@ def malformed_line_quarantine(
     return spark.read.parquet(output)
 
 
-def labelled_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_text_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """The labelled rows; lines that cannot be split are quarantined on the way."""
-    malformed_line_quarantine(spark, data_dir)
+    malformed_line_quarantine(spark, data_dir, quarantine or work_path(spark, "labelled_scan_quarantine", data_dir))
     return labelled_rows(spark, data_dir)
 
 

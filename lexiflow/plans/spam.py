@@ -240,12 +240,13 @@ def train_spam_classifier(
 ) -> dict:
     """The whole training workflow; returns the metrics and where the model is.
 
-    Quarantines unsplittable lines, tunes over the grid (201 values by default),
+    Quarantines unsplittable lines (in ``<model_dir>/quarantine``), tunes over the grid (201 values by default),
     refits at the best value, writes the model folder, reloads it and scores the
     held-out rows with the reloaded model.
     """
     model_dir = model_dir or work_path(spark, "spam_model", data_dir)
-    malformed_line_quarantine(spark, data_dir)
+    # The lines set aside are kept with the model they were left out of.
+    malformed_line_quarantine(spark, data_dir, f"{model_dir}/quarantine")
     corpus = SpamCorpus(spark, data_dir)
     try:
         grid_result = corpus.cross_validate(grid).persist()
