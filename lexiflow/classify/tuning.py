@@ -10,6 +10,7 @@ validation rows:
    it is broadcast (behind a row check) to the validation rows.
 2. Give each validation row the training counts of its terms (zero for unseen
    terms); rows stay partitioned by line id, so this needs one shuffle in all.
+   Rows with identical term counts are then merged into one weighted row.
 3. For each grid value ``a``, compute ``raw_1`` of the row with the formulas of
    ``bayes`` inside the row (array functions, no join with the grid).
 4. Compute the area under the PR curve by ``raw_1`` per grid value and fold with
@@ -52,6 +53,9 @@ def grid_scores(
 ) -> DataFrame:
     """``grid_index, fold, line_id, indexedLabel, copies, raw_1`` for every validation row.
 
+    Rows of a fold and class with identical term counts are merged first: ``copies``
+    then counts all of them and ``line_id`` is the smallest of their ids.
+
     ``engine="arrow"`` evaluates the grid with numpy per Arrow batch (fast);
     ``engine="jvm"`` uses Spark array functions only (kept as a cross-check).
 
@@ -111,6 +115,12 @@ def grid_scores(
         )
         .join(F.broadcast(per_fold), "fold")
     )
+    # Rows of one fold and class with the same term counts (a campaign text sent
+    # under many line ids) score alike: merge them into one weighted row before
+    # the grid multiplies the rows. Partial aggregation folds a hot text map-side.
+    scored_rows = scored_rows.groupBy("fold", LABEL, "terms", "length", "n_ex", "n1_ex", "T1_ex").agg(
+        F.sum(COPIES).alias(COPIES), F.min("line_id").alias("line_id")
+    )
 
     if engine == "arrow":
         return _arrow_raw_1(scored_rows, grid, v, k)
