@@ -491,3 +491,90 @@ SELECT CAST(row_number() OVER (ORDER BY spam_log_prob - ham_log_prob DESC, term)
        term, spam_log_prob, ham_log_prob, spam_log_prob - ham_log_prob AS lift
 FROM by_term ORDER BY lift DESC, term LIMIT 20
 """
+
+
+def coefficients_sql(train_sql: str, smoothing_sql: str) -> str:
+    """Naive Bayes coefficients fitted on ``train_sql`` (classified rows) at ``smoothing_sql``."""
+    return f"""
+WITH train AS ({train_sql}), row_terms AS ({_ROW_TERMS_SQL}),
+vocab AS (SELECT DISTINCT term FROM row_terms),
+a AS (SELECT CAST(({smoothing_sql}) AS DOUBLE) AS a),
+class_rows AS (SELECT indexedLabel, sum(copies) AS n FROM train GROUP BY 1),
+class_terms AS (
+  SELECT c.indexedLabel, r.term, sum(r.c * c.copies) AS t
+  FROM train c JOIN row_terms r USING (line_id) GROUP BY ALL),
+class_totals AS (SELECT indexedLabel, sum(t) AS tc FROM class_terms GROUP BY 1)
+SELECT cr.indexedLabel, v.term,
+       ln((cr.n + a.a) / ((SELECT sum(n) FROM class_rows) + 2 * a.a)) AS log_prior,
+       ln((coalesce(ct.t, 0) + a.a) / (tot.tc + (SELECT count(*) FROM vocab) * a.a)) AS log_prob
+FROM class_rows cr CROSS JOIN vocab v CROSS JOIN a
+JOIN class_totals tot ON tot.indexedLabel = cr.indexedLabel
+LEFT JOIN class_terms ct ON ct.indexedLabel = cr.indexedLabel AND ct.term = v.term
+"""
+
+
+def scores_sql(coef_sql: str, lines_sql: str, row_terms_sql: str, keep: str) -> str:
+    """Scores of the distinct lines of ``lines_sql`` (``line_id, copies`` and ``keep``),
+    whose terms are ``row_terms_sql``, repeated ``copies`` times."""
+    return f"""
+WITH lines AS ({lines_sql}), row_terms AS ({row_terms_sql}), coef AS ({coef_sql}),
+priors AS (
+  SELECT max(CASE WHEN indexedLabel = 0 THEN log_prior END) AS p0,
+         max(CASE WHEN indexedLabel = 1 THEN log_prior END) AS p1 FROM coef),
+lik AS (
+  SELECT r.line_id,
+         sum(CASE WHEN k.indexedLabel = 0 THEN r.c * k.log_prob ELSE 0 END) AS l0,
+         sum(CASE WHEN k.indexedLabel = 1 THEN r.c * k.log_prob ELSE 0 END) AS l1
+  FROM row_terms r JOIN coef k USING (term) GROUP BY r.line_id),
+scored AS (
+  SELECT l.*, p0 + coalesce(l0, 0) AS raw_0, p1 + coalesce(l1, 0) AS raw_1
+  FROM lines l CROSS JOIN priors LEFT JOIN lik USING (line_id))
+SELECT {keep}, raw_0, raw_1,
+       CASE WHEN raw_1 >= raw_0 THEN 1 / (1 + exp(raw_0 - raw_1))
+            ELSE exp(raw_1 - raw_0) / (1 + exp(raw_1 - raw_0)) END AS probability,
+       CASE WHEN raw_1 > raw_0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM (SELECT *, unnest(range(copies)) AS _copy FROM scored)
+"""
+
+
+TUNED_SMOOTHING_SQL = f"SELECT smoothing FROM ({CROSS_VALIDATION_SQL}) WHERE best"
+_TRAIN_ROWS_SQL = f"SELECT * FROM ({_CLASSIFIED_SQL}) WHERE split = 'train'"
+_TEST_ROWS_SQL = f"SELECT * FROM ({_CLASSIFIED_SQL}) WHERE split = 'test'"
+TUNED_COEFFICIENTS_SQL = coefficients_sql(_TRAIN_ROWS_SQL, TUNED_SMOOTHING_SQL)
+
+SAVED_COEFFICIENTS_SQL = f"""
+SELECT indexedLabel, term, log_prior, log_prob, ({TUNED_SMOOTHING_SQL}) AS smoothing
+FROM ({TUNED_COEFFICIENTS_SQL})
+"""
+
+HELD_OUT_SCORES_SQL = scores_sql(
+    TUNED_COEFFICIENTS_SQL, _TEST_ROWS_SQL, _ROW_TERMS_SQL, "line_id, indexedLabel"
+)
+
+SAVED_MODEL_SCORES_SQL = scores_sql(
+    TUNED_COEFFICIENTS_SQL, DISTINCT_LINES_SQL, _ROW_TERMS_SQL, "line_id, label"
+)
+
+_STREAM_LINES_SQL = (
+    "SELECT line_id, received_at, value AS text, count(*) AS copies FROM stream_lines GROUP BY ALL"
+)
+_STREAM_TERMS_SQL = f"""
+SELECT line_id, token AS term, count(*) AS c
+FROM ({tokens_sql(f"SELECT line_id, text FROM ({_STREAM_LINES_SQL})")}) GROUP BY ALL
+"""
+STREAM_SCORES_SQL = scores_sql(
+    TUNED_COEFFICIENTS_SQL, _STREAM_LINES_SQL, _STREAM_TERMS_SQL, "line_id, received_at"
+)
+
+TRAINING_METRICS_SQL = f"""
+WITH cv AS ({CROSS_VALIDATION_SQL}), held AS ({HELD_OUT_SCORES_SQL}),
+sizes AS (SELECT sum(CASE WHEN split = 'train' THEN copies ELSE 0 END) AS train_rows,
+                 sum(CASE WHEN split = 'test' THEN copies ELSE 0 END) AS test_rows
+          FROM ({_CLASSIFIED_SQL}))
+SELECT (SELECT smoothing FROM cv WHERE best) AS best_smoothing,
+       (SELECT mean_area FROM cv WHERE best) AS cv_area,
+       (SELECT area FROM ({pr_area_sql("SELECT * FROM held", "raw_1")})) AS test_area,
+       CAST(train_rows AS BIGINT) AS train_rows, CAST(test_rows AS BIGINT) AS test_rows,
+       CAST((SELECT count(DISTINCT term) FROM ({_ROW_TERMS_SQL})) AS INTEGER) AS vocabulary_size
+FROM sizes
+"""
