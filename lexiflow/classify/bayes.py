@@ -100,9 +100,16 @@ def _all_rows():
 
 
 def fit_classifier(
-    encoded: DataFrame, smoothing: float, weighted: bool = True
+    encoded: DataFrame, smoothing: float, weighted: bool = True, num_classes: int = 2
 ) -> NaiveBayesModel:
-    """Train MLlib's multinomial ``NaiveBayes`` on ``textVec`` and ``indexedLabel``."""
+    """Train MLlib's multinomial ``NaiveBayes`` on ``textVec`` and ``indexedLabel``.
+
+    The label column is tagged as nominal with ``num_classes`` values, so the
+    estimator does not scan the rows for the largest label first.
+    """
+    labelled = encoded.withColumn(
+        LABEL, F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": int(num_classes)}})
+    )
     nb = NaiveBayes(
         featuresCol=TEXT_VEC,
         labelCol=LABEL,
@@ -111,7 +118,7 @@ def fit_classifier(
     )
     if weighted:
         nb = nb.setWeightCol(COPIES)
-    return nb.fit(encoded)
+    return nb.fit(labelled)
 
 
 def score(model: NaiveBayesModel, encoded: DataFrame) -> DataFrame:

@@ -64,13 +64,16 @@ def term_statistics(term_counts: DataFrame) -> DataFrame:
     )
 
 
-def cap_vocabulary(stats: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
+def cap_vocabulary(stats: DataFrame, max_terms: int = MAX_TERMS, distinct_terms: int | None = None) -> DataFrame:
     """Keep the ``max_terms`` terms with the largest total; ties at the cut by term.
 
     The cut is found on the histogram of totals (one row per distinct total), and
     only the terms tied at the cut are ranked, by a distributed rank.
+    ``distinct_terms``, when the caller has counted ``stats``, saves the check.
     """
-    if bounded_rows(stats, max_terms):
+    if distinct_terms is not None and distinct_terms <= max_terms:
+        return stats
+    if distinct_terms is None and bounded_rows(stats, max_terms):
         return stats
     hist = stats.groupBy("total").agg(F.count(F.lit(1)).alias("terms"))
     cum = running_totals(hist, [F.desc("total")], ["terms"])

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lexiflow.classify.bayes import LABEL, safe_log
 from lexiflow.classify.encoding import COPIES
 from lexiflow.classify.pr_curve import area_under_pr
-from lexiflow.session import bounded_rows
+from lexiflow.session import BROADCAST_ROW_LIMIT
 
 # The smoothing grid: 0 to 1 in steps of 0.005 (201 values).
 GRID_STEP = 0.005
@@ -82,7 +82,8 @@ def grid_scores(
         .join(fold_terms, ["fold", "term"], "left")
         .select("fold", "term", (F.col("t1_all") - F.coalesce(F.col("t1_fold"), F.lit(0.0))).alias("t1_ex"))
     )
-    if bounded_rows(excluded):
+    # At most folds x vocabulary rows: a proven bound, so no count is needed.
+    if folds * vocab_size <= BROADCAST_ROW_LIMIT:
         excluded = F.broadcast(excluded)
 
     # Per-fold constants from the other folds: rows, class-1 rows and class-1 term total.

@@ -65,14 +65,22 @@ class SpamCorpus:
     def all_term_counts(self) -> DataFrame:
         return self._keep(encoding.row_term_counts(self.folded))
 
+    @cached_property
+    def distinct_terms(self) -> int:
+        return self._term_statistics.count()
+
+    @cached_property
+    def _term_statistics(self) -> DataFrame:
+        return self._keep(encoding.term_statistics(self.all_term_counts))
+
     @cached_property
     def vocabulary(self) -> DataFrame:
-        stats = encoding.term_statistics(self.all_term_counts)
-        return self._keep(encoding.cap_vocabulary(stats, self.max_terms))
+        capped = encoding.cap_vocabulary(self._term_statistics, self.max_terms, self.distinct_terms)
+        return capped if capped is self._term_statistics else self._keep(capped)
 
     @cached_property
     def encoder(self) -> encoding.Encoder:
-        return encoding.fit_encoder(self.vocabulary)
+        return encoding.fit_encoder(self.vocabulary, vocab_size=min(self.distinct_terms, self.max_terms))
 
     @property
     def vocab_size(self) -> int:

@@ -193,3 +193,16 @@ def test_save_reload_scores_identically(spark, data_root, scratch):
              for r in bayes.model_coefficients(model.classifier, list(model.encoder.stages[-1].vocabulary), spark).collect()}
     assert saved.keys() == mllib.keys()
     assert all(saved[k] == pytest.approx(mllib[k], abs=1e-12) for k in saved)
+
+
+def test_capped_vocabulary_flows_through_the_model(spark, data_root):
+    corpus = spam.SpamCorpus(spark, f"{data_root}/sf0.001", max_terms=300)
+    try:
+        assert corpus.vocab_size == 300
+        assert corpus.vocabulary.count() == 300
+        assert len(corpus.encoder.vocabulary) == 300
+        assert corpus.term_counts.select("term").distinct().count() <= 300
+        assert corpus.coefficients(corpus.classified, 1.0).count() == 600
+        assert corpus.fit(corpus.classified, 1.0).numFeatures == 300
+    finally:
+        corpus.close()
