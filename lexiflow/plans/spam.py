@@ -337,6 +337,13 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_text(test_rows).select("line_id", LABEL, "raw_0", "raw_1", "probability", "prediction")
 
 
+def held_out_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``indexedLabel, prediction, rows``: held-out rows by true and predicted class
+    under the tuned model (a confusion matrix; empty cells are left out)."""
+    held = held_out_predictions(spark, data_dir)
+    return held.groupBy(LABEL, "prediction").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model folder, then read its coefficients back with the smoothing."""
     model_dir = work_path(spark, "spam_model", data_dir)
@@ -586,3 +593,22 @@ SELECT (SELECT smoothing FROM cv WHERE best) AS best_smoothing,
        CAST((SELECT count(DISTINCT term) FROM ({_ROW_TERMS_SQL})) AS INTEGER) AS vocabulary_size
 FROM sizes
 """
+
+HELD_OUT_CONFUSION_SQL = f"""
+SELECT indexedLabel, prediction, CAST(count(*) AS BIGINT) AS rows FROM ({HELD_OUT_SCORES_SQL}) GROUP BY ALL
+"""
+
+_RELAY_LINES_SQL = (
+    "SELECT line_id, host, received_at, value AS text, count(*) AS copies FROM stream_lines GROUP BY ALL"
+)
+_RELAY_TERMS_SQL = f"""
+SELECT line_id, token AS term, count(*) AS c
+FROM ({tokens_sql(f"SELECT line_id, text FROM ({_RELAY_LINES_SQL})")}) GROUP BY ALL
+"""
+RELAY_SPAM_SHARE_SQL = f"""
+WITH scored AS ({scores_sql(TUNED_COEFFICIENTS_SQL, _RELAY_LINES_SQL, _RELAY_TERMS_SQL, "line_id, host, received_at")})
+SELECT host, make_timestamp(epoch_us(received_at) // 15000000 * 15000000) AS batch_start,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(prediction) AS BIGINT) AS spam_lines,
+       sum(prediction) / count(*) AS spam_share
+FROM scored GROUP BY ALL
+"""
