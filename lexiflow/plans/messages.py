@@ -85,6 +85,22 @@ def spam_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return freq_ops.top_k(freq_ops.word_frequencies(spam, "text"), k)
 
 
+def spam_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``text, lines, first_line_id, last_line_id``: spam texts (compared after
+    lower-casing) sent under at least two distinct line ids.
+
+    One campaign may carry a large share of all lines; the grouping folds it
+    map-side before the shuffle, and lines delivered twice (same line id) count once.
+    """
+    spam = records.label_filter(labelled_rows(spark, data_dir), "spam")
+    grouped = spam.groupBy(F.lower("text").alias("text")).agg(
+        F.countDistinct("line_id").alias("lines"),
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+    )
+    return grouped.filter(F.col("lines") >= 2)
+
+
 # Reference SQL (DuckDB dialect) over a view ``sms_lines``.
 REGEX_FILTER_SQL = "SELECT line_id, value FROM sms_lines WHERE regexp_matches(value, '^ham|spam')"
 
@@ -180,3 +196,11 @@ FROM ({words}) ORDER BY frequency DESC, word LIMIT 10
 
 
 SPAM_TOP_WORDS_SQL = _spam_words_sql()
+
+
+SPAM_CAMPAIGNS_SQL = f"""
+SELECT lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)),
+                            '(\\pL)Σ([.:''’\\p{{Mn}}]*)([^\\pL.:''’\\p{{Mn}}]|$)', '\\1ς\\2\\3', 'g')) AS text,
+       CAST(count(DISTINCT line_id) AS BIGINT) AS lines, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM ({SPAM_ROWS_SQL}) GROUP BY 1 HAVING count(DISTINCT line_id) >= 2
+"""
