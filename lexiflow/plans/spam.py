@@ -13,6 +13,7 @@ the individual results.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -162,36 +163,50 @@ def _repeat(df: DataFrame) -> DataFrame:
     return encoding.expand_copies(df)
 
 
+def _written(corpus: SpamCorpus, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the work area, release the corpus tables
+    and return the written rows: nothing stays cached, and the result no longer
+    depends on recomputing the corpus if an executor is lost."""
+    path = work_path(corpus.spark, f"results/{name}-{uuid.uuid4().hex}", corpus.data_dir)
+    try:
+        df.write.parquet(path)
+    finally:
+        corpus.close()
+    return corpus.spark.read.parquet(path)
+
+
 # -- results over the whole corpus ----------------------------------------------------------------
 
 
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, term, count``: vocabulary terms of each labelled row, repeats kept."""
     corpus = SpamCorpus(spark, data_dir)
-    return _repeat(corpus.term_counts).select("line_id", "term", F.col("count").cast("long"))
+    out = _repeat(corpus.term_counts).select("line_id", "term", F.col("count").cast("long"))
+    return _written(corpus, out, "count_vectorize")
 
 
 def encode_labelled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row with ``indexedLabel``, ``tokens`` and the term-count vector ``textVec``."""
-    return SpamCorpus(spark, data_dir).encoded
+    corpus = SpamCorpus(spark, data_dir)
+    return _written(corpus, corpus.encoded, "encoded")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, split``: ham and spam rows each about 60/40 train/test."""
     corpus = SpamCorpus(spark, data_dir)
-    return _repeat(corpus.classified.select("line_id", "label", "split", COPIES))
+    return _written(corpus, _repeat(corpus.classified.select("line_id", "label", "split", COPIES)), "split")
 
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, label, fold``: the training rows in three folds."""
     corpus = SpamCorpus(spark, data_dir)
-    return _repeat(corpus.training.select("line_id", "label", "fold", COPIES))
+    return _written(corpus, _repeat(corpus.training.select("line_id", "label", "fold", COPIES)), "folds")
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -> DataFrame:
     """``indexedLabel, term, log_prior, log_prob`` fitted on all ham and spam rows."""
     corpus = SpamCorpus(spark, data_dir)
-    return corpus.coefficients(corpus.classified, smoothing)
+    return _written(corpus, corpus.coefficients(corpus.classified, smoothing), "coefficients")
 
 
 def _scored_all(corpus: SpamCorpus, smoothing: float = 1.0) -> DataFrame:
@@ -204,23 +219,28 @@ def _scored_all(corpus: SpamCorpus, smoothing: float = 1.0) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every ham and spam row by the model fitted on all of them (smoothing 1)."""
-    return _scored_all(SpamCorpus(spark, data_dir))
+    corpus = SpamCorpus(spark, data_dir)
+    return _written(corpus, _scored_all(corpus), "scores")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """``area``: PR area of ``naive_bayes_predict``, ranked by ``raw_1``."""
-    return pr_curve.area_under_pr(_scored_all(SpamCorpus(spark, data_dir)), "raw_1")
+    corpus = SpamCorpus(spark, data_dir)
+    return _written(corpus, pr_curve.area_under_pr(_scored_all(corpus), "raw_1"), "area")
 
 
 def area_under_pr_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """``area``: PR area of ``naive_bayes_predict``, ranked by ``raw_1 - raw_0``."""
-    scored = _scored_all(SpamCorpus(spark, data_dir)).withColumn("margin", F.col("raw_1") - F.col("raw_0"))
-    return pr_curve.area_under_pr(scored, "margin")
+    corpus = SpamCorpus(spark, data_dir)
+    scored = _scored_all(corpus).withColumn("margin", F.col("raw_1") - F.col("raw_0"))
+    return _written(corpus, pr_curve.area_under_pr(scored, "margin"), "area_margin")
 
 
 def area_under_pr_binned(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
     """``area, points``: PR area by ``raw_1`` over a curve of at most about ``num_bins`` points."""
-    return pr_curve.area_under_pr_binned(_scored_all(SpamCorpus(spark, data_dir)), "raw_1", num_bins=num_bins)
+    corpus = SpamCorpus(spark, data_dir)
+    binned = pr_curve.area_under_pr_binned(_scored_all(corpus), "raw_1", num_bins=num_bins)
+    return _written(corpus, binned, "area_binned")
 
 
 def spam_term_lift(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -322,10 +342,13 @@ def spam_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """``smoothing, mean_area, best`` for the 201 grid values; the best value is refitted."""
     corpus = SpamCorpus(spark, data_dir)
-    result = corpus.cross_validate()
-    rows = result.collect()
-    best = next(r["smoothing"] for r in rows if r["best"])
-    corpus.fit(corpus.training, best)
+    try:
+        result = corpus.cross_validate()
+        rows = result.collect()
+        best = next(r["smoothing"] for r in rows if r["best"])
+        corpus.fit(corpus.training, best)
+    finally:
+        corpus.close()
     return spark.createDataFrame(rows, result.schema)
 
 
@@ -334,7 +357,8 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = persist.load_model(spark, ensure_model(spark, data_dir))
     corpus = SpamCorpus(spark, data_dir)
     test_rows = _repeat(corpus.test.select("line_id", "text", LABEL, COPIES))
-    return model.score_text(test_rows).select("line_id", LABEL, "raw_0", "raw_1", "probability", "prediction")
+    held = model.score_text(test_rows).select("line_id", LABEL, "raw_0", "raw_1", "probability", "prediction")
+    return _written(corpus, held, "held_out")
 
 
 def held_out_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
