@@ -7,6 +7,7 @@ word kept, trailing ones dropped), then lower-cased; the empty word is counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiflow import schemas
 from lexiflow.operators import frequency as freq_ops
@@ -108,3 +109,40 @@ SELECT host, rank, word, frequency FROM (
   SELECT host, CAST(row_number() OVER (PARTITION BY host ORDER BY frequency DESC, word) AS BIGINT) AS rank,
          word, frequency FROM counts) WHERE rank <= 10
 """
+
+
+def relay_lateness(spark: SparkSession, data_dir: str, late_seconds: int = 60) -> DataFrame:
+    """``host, lines, late_share, skew_share, missing_share`` per relay.
+
+    A line is late when it was sent more than ``late_seconds`` before it arrived,
+    skewed when its send time lies after its arrival (the producer's clock runs
+    ahead), and missing when it has no send time. Every delivered row counts; the
+    per-host aggregation is folded map-side, so the hot relay costs no extra shuffle.
+    """
+    lines = stream_lines_table(spark, data_dir).select("host", "sent_at", "received_at")
+    gap = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    def flag(cond):
+        return F.sum(F.when(cond, 1).otherwise(0))
+
+    counts = lines.groupBy("host").agg(
+        F.count(F.lit(1)).alias("lines"),
+        flag(gap > late_seconds * 1_000_000).alias("late"),
+        flag(gap < 0).alias("skewed"),
+        flag(F.col("sent_at").isNull()).alias("missing"),
+    )
+    return counts.select(
+        "host",
+        "lines",
+        (F.col("late") / F.col("lines")).alias("late_share"),
+        (F.col("skewed") / F.col("lines")).alias("skew_share"),
+        (F.col("missing") / F.col("lines")).alias("missing_share"),
+    )
+
+
+RELAY_LATENESS_SQL = """
+SELECT host, CAST(count(*) AS BIGINT) AS lines,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) > 60000000) / count(*) AS late_share,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) < 0) / count(*) AS skew_share,
+       count(*) FILTER (WHERE sent_at IS NULL) / count(*) AS missing_share
+FROM stream_lines GROUP BY host
+"""
