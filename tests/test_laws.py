@@ -82,3 +82,34 @@ def test_held_out_and_training_laws(spark, sf0001):
     assert metrics["vocabulary_size"] == messages.term_vocabulary(spark, sf0001).count()
     assert 0.0 <= metrics["cv_area"] <= 1.0 and 0.0 <= metrics["test_area"] <= 1.0
     assert round(metrics["best_smoothing"] / 0.005, 6) == round(metrics["best_smoothing"] / 0.005)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-(2**40), 2**40), max_size=40))
+def test_split_is_complete_and_disjoint(spark, keys):
+    from lexiflow.classify import splits
+
+    df = spark.createDataFrame([(k,) for k in keys], "line_id bigint")
+    out = splits.assign_folds(splits.stratified_split(df)).collect()
+    assert sorted(r["line_id"] for r in out) == sorted(keys)
+    assert all(r["split"] in ("train", "test") and r["fold"] in (0, 1, 2) for r in out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["a", "b"])), max_size=5),
+    st.lists(st.tuples(st.integers(0, 5), titles), max_size=5),
+)
+def test_theta_left_join_combine_matches_brute_force(spark, left, right):
+    l = spark.createDataFrame(left, "id int, jobTitle string")
+    r = spark.createDataFrame(right, "id int, jobTitle string")
+    out = joins.left_join_combine(l, r, lambda a, b: a["id"] < b["id"], joins.overwrite_on_match("jobTitle"))
+    got = Counter(tuple(row) for row in out.collect())
+    expected = Counter()
+    for i, title in left:
+        matches = [t for k, t in right if i < k]
+        for m in matches:
+            expected[(i, m)] += 1
+        if not matches:
+            expected[(i, title)] += 1
+    assert got == expected
