@@ -28,9 +28,11 @@ PASSAGE_WORDS = 20
 #: Texts that an n-gram must occur in to be learned, and the pull of embeddings towards zero.
 LEAST_TEXTS, DECAY = 3, 1e-5
 #: Labelled texts that training takes at most, the same ones each time.
-TRAINING_ROWS = 6000
+TRAINING_ROWS = 4000
 #: Words of each of them that training reads at most. Scoring reads whole texts.
-TRAINING_WORDS = 2000
+TRAINING_WORDS = 1000
+#: Words whose n-grams are worked out at once in training.
+VOCABULARY_BLOCK = 20_000
 REMEMBERED = 500_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -84,35 +86,40 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: fl
     """Fits embeddings and softmax in numpy. Without texts of both classes the model scores every text alike."""
     toxic = np.asarray(toxic, bool)
     model = Model(np.zeros(BUCKETS), float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
-    docs = [words_of(t)[:TRAINING_WORDS] for t in texts]
-    if toxic.all() or not toxic.any() or not any(docs):
+    index: dict[str, int] = {}
+    docs = [np.array([index.setdefault(w, len(index)) for w in words_of(t)[:TRAINING_WORDS]], np.int32) for t in texts]
+    if toxic.all() or not toxic.any() or not index:
         return model
-    vocabulary = list({w for d in docs for w in d})
-    index = {w: i for i, w in enumerate(vocabulary)}
-    owner, bucket = word_ngrams(vocabulary, BUCKETS, SIZES)
-    share = 1 / np.bincount(owner)[owner]
+    vocabulary = list(index)
+    del index
+    parts = []
+    for start in range(0, len(vocabulary), VOCABULARY_BLOCK):
+        word, gram = word_ngrams(vocabulary[start : start + VOCABULARY_BLOCK], BUCKETS, SIZES)
+        parts.append(((word + start).astype(np.int32), gram.astype(np.int32)))
+    owner, bucket = (np.concatenate(column) for column in zip(*parts))
+    del parts
+    share = (1 / np.bincount(owner))[owner].astype(np.float32)
     # N-grams of a few texts only say more about those texts than about toxicity.
-    pairs = pd.DataFrame({"word": [index[w] for d in docs for w in set(d)], "doc": [i for i, d in enumerate(docs) for _ in set(d)]})
-    common = _document_frequency(pairs.word.to_numpy(), pairs.doc.to_numpy(), owner, bucket) >= LEAST_TEXTS
+    distinct = [np.unique(d) for d in docs]
+    common = _document_frequency(np.concatenate(distinct), np.repeat(np.arange(len(docs)), [len(d) for d in distinct]), owner, bucket) >= LEAST_TEXTS
     owner, share = owner[common[bucket]], share[common[bucket]]
     used, bucket = np.unique(bucket[common[bucket]], return_inverse=True)
     if not len(used):
         return model
 
-    # Passages as rows of (passage, word) pairs; words outside the vocabulary count in the length only.
+    # Passages as (passage, word) pairs.
     pair_passage, pair_word, length, doc_of = [], [], [], []
     for d, words in enumerate(docs):
         starts = passages(len(words))
         place = np.minimum(np.arange(len(words)) // PASSAGE_WORDS, len(starts) - 1)
-        known = np.array([index.get(w, -1) for w in words], np.int64)
-        pair_passage.append((place + len(length))[known >= 0])
-        pair_word.append(known[known >= 0])
+        pair_passage.append((place + len(length)).astype(np.int32))
+        pair_word.append(words)
         length += np.maximum(1, np.bincount(place, minlength=len(starts))).tolist()
         doc_of += [d] * len(starts)
     pair_passage, pair_word = np.concatenate(pair_passage), np.concatenate(pair_word)
     length, doc_of = np.array(length), np.array(doc_of)
     first = np.searchsorted(doc_of, np.arange(len(docs)))
-    scale = 1 / length[pair_passage]
+    scale = (1 / length)[pair_passage].astype(np.float32)
 
     random = np.random.default_rng(seed)
     embeddings, softmax, bias = random.normal(0, 0.1, (len(used), DIMENSIONS)), random.normal(0, 0.1, DIMENSIONS), 0.0
@@ -167,15 +174,23 @@ class Scorer:
         return scores
 
 
+def _train_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sample = pd.concat([pd.DataFrame({"text": pd.Series(dtype=object), "toxic": []}), *batches])
+    model = train(sample.text.tolist(), sample.toxic.tolist())
+    yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+
 def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Trains on ``labelled(doc_id, text, toxic)``; beyond ``rows`` rows, on those with the lowest hash of ``doc_id``.
 
-    Rows with a null text or label teach nothing. ``toxic`` is 1 or 0.
+    Rows with a null text or label teach nothing. ``toxic`` is 1 or 0. One task trains
+    on the sample, at most ``rows`` texts of TRAINING_WORDS words, so the driver gets the model only.
     """
     start = F.array_join(F.slice(F.split("text", " ", TRAINING_WORDS + 1), 1, TRAINING_WORDS), " ")
-    sample = (labelled.filter("text IS NOT NULL AND toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-              .select("doc_id", start.alias("text"), "toxic").toPandas())  # at most ``rows`` texts of TRAINING_WORDS words
-    return train(sample.text.tolist(), sample.toxic.tolist())
+    sample = (labelled.filter("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", start.alias("text"), "toxic")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text", "toxic"))
+    trained = sample.repartition(1).mapInPandas(_train_in_task, "weights binary, bias double").first()
+    return Model(np.frombuffer(trained.weights), trained.bias) if trained else train([], [])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
