@@ -21,6 +21,9 @@ from lexiflow.session import bounded_rows
 # CountVectorizer's default vocabulary size: the most frequent terms kept.
 MAX_TERMS = 262_144
 
+# Labels, by descending frequency, whose index is broadcast.
+COMMON_LABELS = 10_000
+
 TOKENS = "tokens"
 TEXT_VEC = "textVec"
 COPIES = "copies"
@@ -108,11 +111,16 @@ def label_index(labelled: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def attach_label_index(df: DataFrame, index: DataFrame, label_col: str = "label") -> DataFrame:
-    """Add ``indexedLabel`` by label; the index is broadcast only when its size is checked."""
+    """Add ``indexedLabel`` by label.
+
+    The commonest labels, a fixed number, hold most rows and are broadcast; only rows
+    with a rarer label are joined by a shuffle, so no label is a hot key.
+    """
     small = index.select(label_col, "indexedLabel")
-    if bounded_rows(small):
-        small = F.broadcast(small)
-    return df.join(small, label_col, "left")
+    common = df.join(F.broadcast(small.filter(F.col("indexedLabel") < COMMON_LABELS)), label_col, "left")
+    rare = common.filter(F.col("indexedLabel").isNull()).drop("indexedLabel")
+    tail = small.filter(F.col("indexedLabel") >= COMMON_LABELS)
+    return common.filter(F.col("indexedLabel").isNotNull()).unionByName(rare.join(tail, label_col, "left"))
 
 
 @dataclass
@@ -148,9 +156,8 @@ def fit_encoder(vocab: DataFrame, text_col: str = "text", vocab_size: int | None
 
 
 def vocabulary_terms(vocab: DataFrame) -> DataFrame:
-    """The ``term`` column of a vocabulary, broadcast when its size is checked."""
-    terms = vocab.select("term")
-    return F.broadcast(terms) if bounded_rows(terms) else terms
+    """The ``term`` column of a vocabulary, broadcast, as a vocabulary is capped."""
+    return F.broadcast(vocab.select("term"))
 
 
 def in_vocabulary(term_counts: DataFrame, vocab: DataFrame) -> DataFrame:

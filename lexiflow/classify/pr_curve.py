@@ -19,13 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.operators.ordering import running_totals
 
-SCORE_DIGITS = 9
-
 
 def rounded(score: Column, digits: int | None) -> Column:
     if digits is None:
@@ -41,54 +39,27 @@ def curve_counts(
     positive: float = 1.0,
     weight_col: str | None = None,
     group_by: Sequence[str] = (),
-    digits: int | None = SCORE_DIGITS,
-    cluster_groups: bool = False,
+    digits: int | None = None,
 ) -> DataFrame:
-    """``group..., score, tp, n``: positives and rows per distinct score.
-
-    With ``cluster_groups`` the rows are first hash-partitioned by group, so the
-    aggregation and a later window per group reuse that one shuffle.
-    """
+    """``group..., score, tp, n``: positives and rows per distinct score."""
     w = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
     pos = F.when(F.col(label_col) == F.lit(positive), w).otherwise(F.lit(0.0))
     points = scored.select(*group_by, rounded(F.col(score_col), digits).alias("score"), pos.alias("tp"), w.alias("n"))
-    if cluster_groups and group_by:
-        points = points.repartition(*group_by)
     return points.groupBy(*group_by, "score").agg(F.sum("tp").alias("tp"), F.sum("n").alias("n"))
 
 
-# Largest curve (in distinct scores) that one task may sort on its own.
-MAX_POINTS_PER_TASK = 5_000_000
-
-
-def _cumulative(points: DataFrame, group_by: Sequence[str], max_group_points: int | None) -> DataFrame:
+def _cumulative(points: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Points with ``tp_cum, n_cum`` (running, by descending score) and ``P`` per group.
 
-    When every group is known to hold at most ``MAX_POINTS_PER_TASK`` points, a
-    window per group does it in one shuffle. Otherwise (or when the size is
-    unknown and too large) the running totals are computed over range partitions.
+    The sums run over range partitions, so a curve of any length is split over tasks.
     """
-    if group_by and max_group_points is None:
-        max_group_points = points.groupBy(*group_by).count().agg(F.max("count")).first()[0] or 0
-    if group_by and max_group_points <= MAX_POINTS_PER_TASK:
-        order = Window.partitionBy(*group_by).orderBy(F.desc("score"))
-        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*group_by)
-        return points.select(
-            "*",
-            F.sum("tp").over(running).alias("tp_cum"),
-            F.sum("n").over(running).alias("n_cum"),
-            F.sum("tp").over(whole).alias("P"),
-        )
     cum = running_totals(points, [F.desc("score")], ["tp", "n"], group_by, with_totals=True)
     return cum.withColumnRenamed("tp_total", "P")
 
 
-def _area_from_points(
-    points: DataFrame, group_by: Sequence[str], max_group_points: int | None = None
-) -> DataFrame:
+def _area_from_points(points: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Trapezoid area from per-point counts ``tp, n`` in descending score order."""
-    cum = _cumulative(points, group_by, max_group_points)
+    cum = _cumulative(points, group_by)
     recall = F.col("tp_cum") / F.col("P")
     precision = F.col("tp_cum") / F.col("n_cum")
     prev_tp = F.col("tp_cum") - F.col("tp")
@@ -106,19 +77,10 @@ def area_under_pr(
     positive: float = 1.0,
     weight_col: str | None = None,
     group_by: Sequence[str] = (),
-    digits: int | None = SCORE_DIGITS,
-    max_group_rows: int | None = None,
+    digits: int | None = None,
 ) -> DataFrame:
-    """``group..., area``: the exact area under the PR curve of each group.
-
-    ``max_group_rows`` is an upper bound on the rows of any group, when the caller
-    knows one; it lets small groups use a plain window without counting first.
-    """
-    small_groups = bool(group_by) and max_group_rows is not None and max_group_rows <= MAX_POINTS_PER_TASK
-    points = curve_counts(
-        scored, score_col, label_col, positive, weight_col, group_by, digits, cluster_groups=small_groups
-    )
-    return _area_from_points(points, group_by, max_group_rows)
+    """``group..., area``: the exact area under the PR curve of each group."""
+    return _area_from_points(curve_counts(scored, score_col, label_col, positive, weight_col, group_by, digits), group_by)
 
 
 def area_under_pr_binned(
@@ -128,7 +90,7 @@ def area_under_pr_binned(
     positive: float = 1.0,
     weight_col: str | None = None,
     num_bins: int = 1000,
-    digits: int | None = SCORE_DIGITS,
+    digits: int | None = None,
 ) -> DataFrame:
     """``area, points``: the area over a curve cut down to about ``num_bins`` points.
 

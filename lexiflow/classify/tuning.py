@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from lexiflow.classify.bayes import LABEL, safe_log
 from lexiflow.classify.encoding import COPIES
 from lexiflow.classify.pr_curve import area_under_pr
-from lexiflow.session import BROADCAST_ROW_LIMIT
 
 # The smoothing grid: 0 to 1 in steps of 0.005 (201 values).
 GRID_STEP = 0.005
@@ -82,9 +81,8 @@ def grid_scores(
         .join(fold_terms, ["fold", "term"], "left")
         .select("fold", "term", (F.col("t1_all") - F.coalesce(F.col("t1_fold"), F.lit(0.0))).alias("t1_ex"))
     )
-    # At most folds x vocabulary rows: a proven bound, so no count is needed.
-    if folds * vocab_size <= BROADCAST_ROW_LIMIT:
-        excluded = F.broadcast(excluded)
+    # At most folds x vocabulary rows, and the vocabulary is capped.
+    excluded = F.broadcast(excluded)
 
     # Per-fold constants from the other folds: rows, class-1 rows and class-1 term total.
     fold_rows = rows.groupBy("fold").agg(
@@ -228,22 +226,16 @@ def cross_validate(
     grid: Sequence[float] | None = None,
     num_classes: int = 2,
     folds: int = 3,
-    digits: int = 12,
     engine: str = "arrow",
 ) -> DataFrame:
     """``smoothing, mean_area, best``: one row per grid value.
 
-    ``best`` marks the highest mean area (compared after rounding to ``digits``),
-    the smallest smoothing on ties. A fold without both classes has no area and
+    ``best`` marks the highest mean area, the smallest smoothing on ties. A fold without both classes has no area and
     raises an error, as its mean would be undefined.
     """
     grid = list(grid) if grid is not None else smoothing_grid()
     scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes, engine, folds)
-    # A (grid value, fold) curve has at most as many points as the fold has rows.
-    largest_fold = rows.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
-    areas = area_under_pr(
-        scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold"), max_group_rows=largest_fold
-    )
+    areas = area_under_pr(scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold"))
     summary = areas.groupBy("grid_index").agg(
         F.avg("area").alias("mean_area"), F.count(F.lit(1)).alias("folds_scored"),
         F.sum(F.when(F.isnan("area") | F.col("area").isNull(), 1).otherwise(0)).alias("undefined"),
@@ -251,9 +243,7 @@ def cross_validate(
     checked = summary.collect()
     if any(r["folds_scored"] != folds or r["undefined"] for r in checked):
         raise ValueError("a cross-validation fold lacks rows of a class; use fewer folds or more data")
-    best_index = min(
-        checked, key=lambda r: (-round(r["mean_area"], digits), grid[r["grid_index"]])
-    )["grid_index"]
+    best_index = min(checked, key=lambda r: (-r["mean_area"], grid[r["grid_index"]]))["grid_index"]
     spark = rows.sparkSession
     out = [(float(grid[r["grid_index"]]), float(r["mean_area"]), r["grid_index"] == best_index) for r in checked]
     return spark.createDataFrame(out, "smoothing double, mean_area double, best boolean")

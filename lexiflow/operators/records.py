@@ -85,15 +85,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ]
     if lossy:
         raise SchemaMismatch(f"columns that cannot be cast without loss: {', '.join(lossy)}")
-    checked = []
+    # A filter is never pruned, so the check holds for any action on the result.
     for f in schema.fields:
-        c = F.col(f.name)
         if not f.nullable:
-            c = F.when(
-                c.isNull(), F.raise_error(F.lit(f"null in required column {f.name}"))
-            ).otherwise(c)
-        checked.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*checked)
+            missing = F.raise_error(F.lit(f"null in required column {f.name}")).cast("boolean")
+            df = df.filter(F.when(F.col(f.name).isNull(), missing).otherwise(True))
+    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def not_null_filter(df: DataFrame, col: str) -> DataFrame:

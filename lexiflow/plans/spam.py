@@ -26,8 +26,7 @@ from lexiflow.classify.encoding import COPIES
 from lexiflow.plans.messages import DISTINCT_LINES_SQL, labelled_rows, malformed_line_quarantine, tokens_sql
 from lexiflow.session import work_path
 
-# The two classes, negative first. Their indices follow the label index, so with
-# ham commoner than spam, ham is 0 and spam is 1.
+# The two classes, negative first: ham is class 0 and spam class 1.
 CLASS_LABELS = ("ham", "spam")
 POSITIVE_LABEL = "spam"
 
@@ -98,18 +97,10 @@ class SpamCorpus:
     def label_index(self) -> DataFrame:
         return self._keep(encoding.label_index(self.labelled))
 
-    @cached_property
+    @property
     def class_labels(self) -> list[str]:
-        """``ham`` and ``spam`` in label-index order (the classifier's class order):
-        the commoner first, ties by label, as the label index numbers them."""
-        counts = {
-            r["label"]: r["rows"]
-            for r in self.folded.filter(F.col("label").isin(*CLASS_LABELS))
-            .groupBy("label")
-            .agg(F.sum(COPIES).alias("rows"))
-            .collect()
-        }
-        return sorted(CLASS_LABELS, key=lambda lab: (-counts.get(lab, 0), lab))
+        """The classifier's classes in order: ham is 0 and spam is 1, whichever is commoner."""
+        return list(CLASS_LABELS)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows with ``text`` -> plus ``tokens`` and ``textVec``."""

@@ -82,4 +82,4 @@ def freeze(df: DataFrame) -> DataFrame:
 
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` holds at most ``limit`` rows (counted, not estimated)."""
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit

@@ -95,11 +95,9 @@ def test_area_matches_mllib_evaluator(spark):
         assert got == pytest.approx(expected, abs=1e-12)
     grouped = df.withColumn("g", (F.col("score") % 2).cast("int"))
     by_group = {r["g"]: r["area"] for r in pr_curve.area_under_pr(grouped, "score", group_by=["g"]).collect()}
-    forced = {r["g"]: r["area"] for r in pr_curve.area_under_pr(grouped, "score", group_by=["g"], max_group_rows=10**9).collect()}
     for g in (0, 1):
         ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=LABEL, metricName="areaUnderPR", numBins=0)
         assert by_group[g] == pytest.approx(ev.evaluate(grouped.filter(F.col("g") == g)), abs=1e-12)
-        assert forced[g] == pytest.approx(by_group[g], abs=1e-12)
 
 
 def test_binned_area_is_close_to_exact(spark):
@@ -206,3 +204,12 @@ def test_capped_vocabulary_flows_through_the_model(spark, data_root):
         assert corpus.fit(corpus.classified, 1.0).numFeatures == 300
     finally:
         corpus.close()
+
+
+def test_spam_is_class_one_when_it_is_commoner(spark, scratch):
+    # Lines made up for the test, with three times as much spam as ham.
+    rows = [(i, f"spam,win a prize now {i % 3}") for i in range(45)] + [(100 + i, f"ham,see you at lunch {i % 3}") for i in range(15)]
+    spark.createDataFrame(rows, "line_id long, value string").write.parquet(f"{scratch}/sms_lines.parquet")
+    scored = spam.naive_bayes_predict(spark, scratch).collect()
+    assert {r["indexedLabel"] for r in scored if r["line_id"] < 100} == {1.0}
+    assert all((r["prediction"] == 1.0) == (r["line_id"] < 100) and (r["probability"] > 0.5) == (r["line_id"] < 100) for r in scored)

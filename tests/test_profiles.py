@@ -128,3 +128,11 @@ def test_preview_rows_come_from_profiles(spark, sf0001):
     every = rows_of(profiles.build_profiles(spark, sf0001))
     assert len(six) == 6
     assert all(every[tuple(r)] > 0 for r in six)
+
+
+def test_required_nulls_fail_whatever_is_read(spark):
+    table = spark.createDataFrame([(1, "a"), (None, "b")], "id long, jobTitle string")
+    conformed = records.conform(table, schemas.EMPLOYMENT)
+    for action in (conformed.count, conformed.select("jobTitle").collect):
+        with pytest.raises(Exception, match="null in required column id"):
+            action()
