@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexiflow.classify import encoding
 from lexiflow.operators import frequency as freq_ops
 from lexiflow.operators import records
-from lexiflow.session import table_path, work_path
+from lexiflow.session import fresh_path, table_path
 from lexiflow.sources import labelled as labelled_src
 
 
@@ -36,15 +36,18 @@ def split_label_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_line_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Lines that pass the label test but hold no comma, written apart and returned."""
-    output = output or work_path(spark, "quarantine", data_dir)
-    labelled_src.malformed_lines(sms_lines(spark, data_dir)).write.mode("overwrite").parquet(output)
+    """Lines that pass the label test but hold no comma, written apart and returned.
+
+    ``output`` must not exist yet; without it each call writes a folder of its own.
+    """
+    output = output or fresh_path(spark, "quarantine", data_dir)
+    labelled_src.malformed_lines(sms_lines(spark, data_dir)).write.parquet(output)
     return spark.read.parquet(output)
 
 
 def labelled_text_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """The labelled rows; lines that cannot be split are quarantined on the way."""
-    malformed_line_quarantine(spark, data_dir, quarantine or work_path(spark, "labelled_scan_quarantine", data_dir))
+    malformed_line_quarantine(spark, data_dir, quarantine)
     return labelled_rows(spark, data_dir)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow import schemas
 from lexiflow.functions.text import prefix_values as prefix_expr
 from lexiflow.operators import joins, records
-from lexiflow.session import table_path, work_path
+from lexiflow.session import fresh_path, table_path
 from lexiflow.sources.tables import read_table
 
 
@@ -74,12 +74,13 @@ def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None, show: bool = True
 ) -> DataFrame:
-    """Build the profile table, write it (replacing an earlier one) and return it.
+    """Build the profile table, write it and return it.
 
     The returned DataFrame reads the written files, so later use does not repeat the joins.
+    ``output`` must not exist yet; without it each call writes a folder of its own.
     """
-    output = output or work_path(spark, "profiles", data_dir)
-    build_profiles(spark, data_dir).write.mode("overwrite").parquet(output)
+    output = output or fresh_path(spark, "profiles", data_dir)
+    build_profiles(spark, data_dir).write.parquet(output)
     written = read_table(spark, output, schemas.PROFILE)
     if show:
         records.preview(written, 6)
@@ -92,14 +93,13 @@ def profile_title_upsert(
     """Overwrite each profile's job title with every matching employment row's title.
 
     A match with a null title overwrites a known one; profiles without a match stay.
-    The updated table is written (replacing an earlier one) and returned. The
-    profile rows are built afresh rather than read from the profile table, so this
-    job never replaces files that another job's result still reads.
+    The updated table is written to ``output``, which must not exist yet, or to a
+    folder of its own, and returned.
     """
     profiles = build_profiles(spark, data_dir)
     updated = joins.upsert_field(profiles, employment(spark, data_dir), "jobTitle")
-    output = output or work_path(spark, "profiles_updated", data_dir)
-    updated.write.mode("overwrite").parquet(output)
+    output = output or fresh_path(spark, "profiles_updated", data_dir)
+    updated.write.parquet(output)
     return read_table(spark, output, schemas.PROFILE)
 
 
@@ -110,6 +110,13 @@ def full_outer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person with every distinct name, gender and job title, and whether they conflict."""
+    return joins.consolidated_profiles(
+        person_names(spark, data_dir), person_genders(spark, data_dir), employment(spark, data_dir)
+    )
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six profile rows, shown with cells untruncated."""
     return records.preview(build_profiles(spark, data_dir), 6)

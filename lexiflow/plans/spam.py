@@ -13,7 +13,6 @@ the individual results.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -24,7 +23,7 @@ from lexiflow.classify import bayes, encoding, persist, pr_curve, splits, tuning
 from lexiflow.classify.bayes import LABEL
 from lexiflow.classify.encoding import COPIES
 from lexiflow.plans.messages import DISTINCT_LINES_SQL, labelled_rows, malformed_line_quarantine, tokens_sql
-from lexiflow.session import work_path
+from lexiflow.session import files_version, fresh_path, table_path, work_path
 
 # The two classes, negative first: ham is class 0 and spam class 1.
 CLASS_LABELS = ("ham", "spam")
@@ -158,7 +157,7 @@ def _written(corpus: SpamCorpus, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the work area, release the corpus tables
     and return the written rows: nothing stays cached, and the result no longer
     depends on recomputing the corpus if an executor is lost."""
-    path = work_path(corpus.spark, f"results/{name}-{uuid.uuid4().hex}", corpus.data_dir)
+    path = fresh_path(corpus.spark, f"results/{name}", corpus.data_dir)
     try:
         df.write.parquet(path)
     finally:
@@ -234,6 +233,37 @@ def area_under_pr_binned(spark: SparkSession, data_dir: str, num_bins: int = 100
     return _written(corpus, binned, "area_binned")
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, label, text, margin``: lines that a model trained on all others labels the other way.
+
+    ``margin`` is the other class's score minus that of the line's own. No model is
+    fitted per line: the line's own counts are taken off its class's sums.
+    """
+    corpus = SpamCorpus(spark, data_dir)
+    rows, spam = corpus.classified, F.col(LABEL) == 1.0
+    weighted = F.col("count") * F.col(COPIES)
+    counts = corpus.term_counts.select("line_id", "term", "count").join(rows.select("line_id", LABEL, COPIES), "line_id")
+    by_class = [F.sum(F.when(spam, 0).otherwise(weighted)).alias("ham_sum"), F.sum(F.when(spam, weighted).otherwise(0)).alias("spam_sum")]
+    terms = counts.groupBy("term").agg(*by_class)  # at most the vocabulary's size
+    own, other = F.when(spam, F.col("spam_sum")).otherwise(F.col("ham_sum")), F.when(spam, F.col("ham_sum")).otherwise(F.col("spam_sum"))
+    evidence = counts.join(F.broadcast(terms), "term").groupBy("line_id").agg(
+        F.sum("count").alias("length"),
+        F.sum(F.col("count") * (F.log(other + 1) - F.log(own - weighted + 1))).alias("evidence"),
+    )
+    sums = terms.agg(F.coalesce(F.sum("ham_sum"), F.lit(0)).alias("ham_sum"), F.coalesce(F.sum("spam_sum"), F.lit(0)).alias("spam_sum"))
+    sizes = rows.agg(F.sum(F.when(spam, 0).otherwise(F.col(COPIES))).alias("ham_rows"), F.sum(F.when(spam, F.col(COPIES)).otherwise(0)).alias("spam_rows"))
+    own_rows, other_rows = F.when(spam, F.col("spam_rows")).otherwise(F.col("ham_rows")), F.when(spam, F.col("ham_rows")).otherwise(F.col("spam_rows"))
+    length, vocabulary = F.coalesce("length", F.lit(0)), corpus.vocab_size
+    # One-row tables meet every line.
+    met = rows.join(evidence, "line_id", "left").join(F.broadcast(sums)).join(F.broadcast(sizes))
+    margin = (
+        F.log(other_rows + 1) - F.log(own_rows - F.col(COPIES) + 1) + F.coalesce("evidence", F.lit(0.0))
+        - length * (F.log(other + vocabulary) - F.log(own - length * F.col(COPIES) + vocabulary))
+    )
+    suspects = met.select("line_id", "label", "text", margin.alias("margin")).filter(F.col("margin") > 0)
+    return _written(corpus, suspects, "suspect_labels")
+
+
 def spam_term_lift(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """``rank, term, spam_log_prob, ham_log_prob, lift``: the ``k`` terms whose spam
     log-probability most exceeds their ham log-probability (model of ``naive_bayes_fit``).
@@ -254,18 +284,23 @@ def spam_term_lift(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 # -- tuning, saving and scoring -------------------------------------------------------------------
 
 
+def default_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The model folder for the lines that ``data_dir`` holds now; other lines have another one."""
+    return work_path(spark, "spam_model", data_dir, files_version(spark, table_path(data_dir, "sms_lines")))
+
+
 def train_spam_classifier(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, grid=None
 ) -> dict:
     """The whole training workflow; returns the metrics and where the model is.
 
-    Quarantines unsplittable lines (in ``<model_dir>/quarantine``), tunes over the grid (201 values by default),
-    refits at the best value, writes the model folder, reloads it and scores the
+    Quarantines unsplittable lines (in ``quarantine`` beside the model's parts), tunes over the grid (201 values by default),
+    refits at the best value, adds a version to the model folder, reloads it and scores the
     held-out rows with the reloaded model.
     """
-    model_dir = model_dir or work_path(spark, "spam_model", data_dir)
+    model_dir, version = model_dir or default_model_dir(spark, data_dir), persist.new_version()
     # The lines set aside are kept with the model they were left out of.
-    malformed_line_quarantine(spark, data_dir, f"{model_dir}/quarantine")
+    malformed_line_quarantine(spark, data_dir, f"{model_dir}/{version}/quarantine")
     corpus = SpamCorpus(spark, data_dir)
     try:
         grid_result = corpus.cross_validate(grid).persist()
@@ -285,7 +320,7 @@ def train_spam_classifier(
             "train_fraction": 0.6,
             "vocabulary_size": corpus.vocab_size,
         }
-        persist.save_model(model_dir, corpus.encoder.model, classifier, coefficients, grid_result, settings)
+        persist.save_model(model_dir, version, corpus.encoder.model, classifier, coefficients, grid_result, settings)
         grid_result.unpersist()
 
         reloaded = persist.load_model(spark, model_dir)
@@ -313,14 +348,33 @@ def train_spam_classifier(
 
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """The model folder for ``data_dir``, trained first if this application has none yet."""
-    model_dir = work_path(spark, "spam_model", data_dir)
-    try:
-        spark.read.text(f"{model_dir}/settings").first()
-    except Exception:
+    model_dir = default_model_dir(spark, data_dir)
+    if persist.newest_settings(spark, model_dir) is None:
         train_spam_classifier(spark, data_dir, model_dir)
     return model_dir
 
 
+def ensure_screening_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the model that screens unlabelled messages, fitted first if there is none.
+
+    It takes the best smoothing above 0. At 0 a term unseen in a class rules that class
+    out, and new messages often hold such terms for both.
+    """
+    tuned = persist.load_model(spark, ensure_model(spark, data_dir))
+    folder = work_path(spark, "screening_model", data_dir, tuned.settings["version"])
+    if persist.newest_settings(spark, folder) is None:
+        best = tuned.grid.filter("smoothing > 0").orderBy(F.desc("mean_area"), "smoothing").first()["smoothing"]
+        corpus = SpamCorpus(spark, data_dir)
+        try:
+            persist.save_model(
+                folder, persist.new_version(), corpus.encoder.model, corpus.fit(corpus.training, best),
+                corpus.coefficients(corpus.training, best), tuned.grid, {**tuned.settings, "smoothing": best},
+            )
+        finally:
+            corpus.close()
+    return folder
+
+
 def spam_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ``best_smoothing, cv_area, test_area, train_rows, test_rows, vocabulary_size``."""
     m = train_spam_classifier(spark, data_dir)
@@ -361,7 +415,7 @@ def held_out_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model folder, then read its coefficients back with the smoothing."""
-    model_dir = work_path(spark, "spam_model", data_dir)
+    model_dir = default_model_dir(spark, data_dir)
     train_spam_classifier(spark, data_dir, model_dir)
     return persist.saved_coefficients(persist.load_model(spark, model_dir))
 
@@ -613,15 +667,18 @@ HELD_OUT_CONFUSION_SQL = f"""
 SELECT indexedLabel, prediction, CAST(count(*) AS BIGINT) AS rows FROM ({HELD_OUT_SCORES_SQL}) GROUP BY ALL
 """
 
-_RELAY_LINES_SQL = (
-    "SELECT line_id, host, received_at, value AS text, count(*) AS copies FROM stream_lines GROUP BY ALL"
-)
+SCREENING_SMOOTHING_SQL = f"""
+SELECT smoothing FROM ({CROSS_VALIDATION_SQL}) WHERE smoothing > 0 ORDER BY mean_area DESC, smoothing LIMIT 1
+"""
+_RELAY_LINES_SQL = """
+SELECT message_id AS line_id, host, received_at, value AS text, count(*) AS copies FROM relay_messages GROUP BY ALL
+"""
 _RELAY_TERMS_SQL = f"""
 SELECT line_id, token AS term, count(*) AS c
 FROM ({tokens_sql(f"SELECT line_id, text FROM ({_RELAY_LINES_SQL})")}) GROUP BY ALL
 """
 RELAY_SPAM_SHARE_SQL = f"""
-WITH scored AS ({scores_sql(TUNED_COEFFICIENTS_SQL, _RELAY_LINES_SQL, _RELAY_TERMS_SQL, "line_id, host, received_at")})
+WITH scored AS ({scores_sql(coefficients_sql(_TRAIN_ROWS_SQL, SCREENING_SMOOTHING_SQL), _RELAY_LINES_SQL, _RELAY_TERMS_SQL, "line_id, host, received_at")})
 SELECT host, make_timestamp(epoch_us(received_at) // 15000000 * 15000000) AS batch_start,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(prediction) AS BIGINT) AS spam_lines,
        sum(prediction) / count(*) AS spam_share

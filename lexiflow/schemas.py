@@ -58,6 +58,16 @@ STREAM_LINES = T.StructType(
     ]
 )
 
+RELAY_MESSAGES = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), False),
+        T.StructField("host", T.StringType(), False),
+        T.StructField("sent_at", T.TimestampType(), True),
+        T.StructField("received_at", T.TimestampType(), False),
+        T.StructField("value", T.StringType(), False),
+    ]
+)
+
 LABELLED_TEXT = T.StructType(
     [
         T.StructField("line_id", T.LongType(), False),

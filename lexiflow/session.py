@@ -6,8 +6,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.lexiflow.workDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -65,6 +67,20 @@ def work_path(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{work_root(spark)}/{job}{tag}"
 
 
+def fresh_path(spark: SparkSession, job: str, *keys: str) -> str:
+    """A new location for one result of ``job``: earlier results keep theirs and stay readable."""
+    return f"{work_path(spark, job, *keys)}/{uuid.uuid4().hex}"
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever a file of the Parquet table at ``path`` is added, removed or replaced."""
+    files = spark.read.parquet(path).select(
+        *[f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    ).distinct()
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{found[0]}-{found[1]}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet file that holds table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -213,3 +213,49 @@ def test_spam_is_class_one_when_it_is_commoner(spark, scratch):
     scored = spam.naive_bayes_predict(spark, scratch).collect()
     assert {r["indexedLabel"] for r in scored if r["line_id"] < 100} == {1.0}
     assert all((r["prediction"] == 1.0) == (r["line_id"] < 100) and (r["probability"] > 0.5) == (r["line_id"] < 100) for r in scored)
+
+
+def test_suspect_labels_equal_a_model_without_the_line(spark, scratch):
+    # Made-up messages: number, line, copies.
+    lines = [(1, "ham,see you at noon", 1), (2, "ham,win a free prize now", 2), (3, "spam,free prize win", 1), (4, "spam,win win now", 3),
+             (5, "ham,noon is fine", 1), (6, "spam,see you", 1), (7, "ham, ", 1), (8, "spam,claim a prize now", 1), (9, "ham,you see", 1)]
+    spark.createDataFrame([(i, v) for i, v, n in lines for _ in range(n)], "line_id long, value string").write.parquet(f"{scratch}/sms_lines.parquet")
+    rows = [(i, *v.split(",", 1), n) for i, v, n in lines]
+    # A text of one blank has no token; the tables' texts hold no others.
+    words = {i: text.split() for i, _, text, _ in rows}
+    vocabulary = len({w for ws in words.values() for w in ws})
+
+    def score(label, line):
+        own = [(i, n) for i, of, _, n in rows if of == label and i != line]
+        count = lambda w: sum(n * words[i].count(w) for i, n in own)
+        total = sum(n * len(words[i]) for i, n in own)
+        return math.log(sum(n for _, n in own) + 1) + sum(math.log((count(w) + 1) / (total + vocabulary)) for w in words[line])
+
+    margins = {i: score({"ham": "spam", "spam": "ham"}[label], i) - score(label, i) for i, label, _, _ in rows}
+    got = {r["line_id"]: r["margin"] for r in spam.suspect_labels(spark, scratch).collect()}
+    assert 2 in got and 6 in got
+    assert got == pytest.approx({i: m for i, m in margins.items() if m > 0}, abs=1e-9)
+
+
+def test_unfinished_models_are_never_loaded(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    with pytest.raises(FileNotFoundError):
+        persist.load_model(spark, f"{scratch}/model")
+    spam.train_spam_classifier(spark, data_dir, f"{scratch}/model", grid=[1.0])
+    first = persist.load_model(spark, f"{scratch}/model")
+    # A later save that broke off before its last part.
+    first.encoder.save(f"{scratch}/model/{persist.new_version()}/encoder")
+    assert persist.load_model(spark, f"{scratch}/model").settings == first.settings
+    spam.train_spam_classifier(spark, data_dir, f"{scratch}/model", grid=[0.5])
+    assert persist.load_model(spark, f"{scratch}/model").settings["smoothing"] == 0.5
+    assert first.coefficients.count() > 0
+
+
+def test_other_lines_get_another_model_folder(spark, scratch):
+    table = f"{scratch}/sms_lines.parquet"
+    lines = spark.createDataFrame([(1, "ham,a"), (2, "spam,b")], "line_id long, value string")
+    lines.write.parquet(table)
+    before = spam.default_model_dir(spark, scratch)
+    assert spam.default_model_dir(spark, scratch) == before
+    lines.write.mode("append").parquet(table)
+    assert spam.default_model_dir(spark, scratch) != before

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,11 +117,19 @@ def test_profile_jobs_match_sql(spark, data_root, job, sql, which):
     assert rows_of(job(spark, data_dir)) == duck_rows(duck(data_dir), sql)
 
 
-def test_profile_table_is_replaced(spark, sf0001, scratch):
+@pytest.mark.parametrize("job", [profiles.profile_enrichment, profiles.profile_title_upsert])
+def test_earlier_results_survive_later_calls(spark, sf0001, job):
+    first = job(spark, sf0001)
+    second = job(spark, sf0001)
+    assert rows_of(first) == rows_of(second)
+
+
+def test_written_profiles_are_never_replaced(spark, sf0001, scratch):
     out = f"{scratch}/profiles"
-    first = profiles.profile_enrichment(spark, sf0001, output=out, show=False).count()
-    second = profiles.profile_enrichment(spark, sf0001, output=out, show=False).count()
-    assert first == second
+    first = profiles.profile_enrichment(spark, sf0001, output=out, show=False)
+    with pytest.raises(AnalysisException):
+        profiles.profile_enrichment(spark, sf0001, output=out, show=False)
+    assert first.count() > 0
 
 
 def test_preview_rows_come_from_profiles(spark, sf0001):
@@ -136,3 +145,19 @@ def test_required_nulls_fail_whatever_is_read(spark):
     for action in (conformed.count, conformed.select("jobTitle").collect):
         with pytest.raises(Exception, match="null in required column id"):
             action()
+
+
+def test_consolidated_profiles_keep_every_distinct_value(spark):
+    names = spark.createDataFrame(
+        [(1, "Bo", "Lind"), (1, "Bo", "Lind"), (1, None, "Lind"), (1, "Bo", None), (2, None, None), (3, "", "x")], "id long, first string, last string"
+    )
+    genders = spark.createDataFrame([(1, "male"), (2, "male"), (2, "Male"), (4, None)], "id long, gender string")
+    jobs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (5, "a"), (5, "B")], "id long, jobTitle string")
+    got = {r["id"]: r for r in joins.consolidated_profiles(names, genders, jobs).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert [tuple(n) for n in got[1]["names"]] == [(None, "Lind"), ("Bo", None), ("Bo", "Lind")]
+    assert (got[1]["genders"], got[1]["jobTitles"], got[1]["conflict"]) == (["male"], ["a", "b"], True)
+    assert (got[2]["names"], got[2]["genders"], got[2]["conflict"]) == ([], ["Male", "male"], True)
+    assert (got[3]["genders"], got[3]["conflict"]) == ([], False)
+    assert (got[4]["genders"], got[4]["jobTitles"], got[4]["conflict"]) == ([], [], False)
+    assert (got[5]["jobTitles"], got[5]["conflict"]) == (["B", "a"], False)
