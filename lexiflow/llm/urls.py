@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import freeze
+
 #: Weight of a prior, in pages, where the data can't tell it, and its largest value.
 DEFAULT_WEIGHT, LARGEST_WEIGHT = 10.0, 10_000.0
 
@@ -65,8 +67,9 @@ def host_reputation(outcomes: DataFrame, suffix_labels: int = 1, bound: float =
     standard deviations above the shrunk good share. A suffix is the last
     ``suffix_labels`` labels of a host, a registered domain has one more.
     """
-    hosts = (outcomes.filter("good IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-             .withColumns({"suffix": _domain(F.col("host"), suffix_labels), "domain": _domain(F.col("host"), suffix_labels + 1)}))
+    # Every level and its prior read the counts again.
+    counts = freeze(outcomes.filter("good IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good")))
+    hosts = counts.withColumns({"suffix": _domain(F.col("host"), suffix_labels), "domain": _domain(F.col("host"), suffix_labels + 1)})
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     mean = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("mean"))  # one row
