@@ -179,3 +179,17 @@ def test_url_rules_and_reputation(spark):
     assert len(got) == len(pages) and {got[i].verdict for i in range(40)} == {"block"} and {got[100 + i].verdict for i in range(40)} == {"allow"}
     assert (got[200].rule, got[200].verdict, got[200].path) == ("b.com/en/", "block", "/en/x")
     assert [(got[i].host, got[i].path, got[i].rule) for i in (201, 202, 203)] == [("", "", None), ("", "", None), ("xb.com", "", None)]
+
+
+def test_hosts_without_labels_are_judged_by_the_levels_above(spark):
+    labelled = [(f"http://h{i % 8}.bad.net/{i}", 0) for i in range(80)] + [(f"http://h{i % 8}.good.org/{i}", 1) for i in range(120)] + [(f"http://s{i}.low/", 0) for i in range(60)]
+    asked = {"http://new.bad.net/": "block", "http://new.good.org/": "allow", "http://other.low/": "block", "http://a.b.unseen/": "allow"}
+    pages = spark.createDataFrame(list(enumerate([u for u, _ in labelled] + list(asked))), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, good) for i, (_, good) in enumerate(labelled)], "page_id long, good int")
+    got = {r.page_id: r for r in urls.judge_urls(pages, outcomes, []).collect()}
+    assert [got[len(labelled) + i].verdict for i in range(len(asked))] == list(asked.values())
+    assert len(got) == len(labelled) + len(asked) and all(r.good_share is not None for r in got.values())
+    # Mostly bad labels overall: a suffix never seen is judged by them.
+    few = {r.page_id: r.verdict for r in urls.judge_urls(pages, outcomes.filter("good = 0"), []).collect()}
+    assert few[len(labelled) + 3] == "block"
+    assert {(r.verdict, r.good_share) for r in urls.judge_urls(pages, outcomes.limit(0), []).collect()} == {("allow", None)}
