@@ -25,8 +25,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is found; those without a letter go."""
-    found = language.identify(docs.select("text", F.struct("*").alias("row")), language.fit(docs))
+    """Documents in which a language is found; those without a letter go.
+
+    If no text has a known ``lang``, there is no language to find and all with a letter stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs.select("text", F.struct("*").alias("row")), model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -51,3 +51,8 @@ def test_packing_keeps_ids_beside_missing_ones(spark, texts, data_dir):
     got = {r.doc_id: r for r in whole.collect()}
     assert {i: r.docs for i, r in got.items()} == {LARGE: 1, None: 2, 3: 2}
     assert all(r.n == r.tokens for r in got.values())
+
+
+def test_unlabelled_documents_stay(spark, texts, data_dir):
+    rows = [(1, texts[0]), (2, "дом"), (3, "12 !"), (4, ""), (None, texts[1])]
+    assert kept(corpus_pipeline.known_language(spark, table(spark, rows, lang=None), data_dir)) == sorted([rows[0], rows[1], rows[4]], key=str)
