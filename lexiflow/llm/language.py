@@ -75,10 +75,12 @@ def spans(scores: np.ndarray) -> list[tuple[int, int, int]]:
     """The best labelling of the words as ``(start, end, language index)`` runs."""
     n, totals = len(scores), scores.sum(axis=0)
     best = int(totals.argmax())
-    # No run gains more than a switch costs: then the best single language is the answer.
+    # A path of m runs pays m - 1 switches. If no run gains more than a switch costs, and the first
+    # and the last together don't either, no path beats the best single language.
     gains = np.cumsum(scores - scores[:, [best]], axis=0)
     before = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gains]), axis=0)[:-1]
-    if (gains - before).max() <= SWITCH:
+    rise = gains - before
+    if rise.max() <= SWITCH and gains.max() + rise[-1].max() <= SWITCH:
         return [(0, n, best)]
     state, back = scores[0].tolist(), []
     for row in scores[1:].tolist():

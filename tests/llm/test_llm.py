@@ -3,6 +3,7 @@
 Texts, conversations, personal data and urls in these tests are made up.
 """
 
+import itertools
 import os
 import random
 import zlib
@@ -156,6 +157,19 @@ def test_languages_and_spans(spark):
     assert language.identify(asked, language.fit(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_spans_are_the_best_of_all_labellings():
+    random_numbers = np.random.default_rng(7)
+    halves = np.array([[0, -8, -3], [0, -8, -3], [-8, 0, -3], [-8, 0, -3]], float)
+    assert language.spans(halves) == [(0, 2, 0), (2, 4, 1)]
+    paths = np.array(list(itertools.product(range(3), repeat=6)))
+    switches = (paths[:, 1:] != paths[:, :-1]).sum(axis=1)
+    for _ in range(500):
+        scores = -random_numbers.uniform(0, language.SWITCH, (6, 3)) * (random_numbers.random((6, 3)) < 0.7)
+        found = language.spans(scores)
+        value = sum(scores[a:b, k].sum() for a, b, k in found) - language.SWITCH * (len(found) - 1)
+        assert value == pytest.approx((scores[np.arange(6), paths].sum(axis=1) - language.SWITCH * switches).max())
+
+
 def test_chats_are_read_back_whatever_they_say(spark):
     bits, rows, random_bits = ["</turn>", "### ", "\\", ": ", "x", "\n", "###", ":"], [], random.Random(6)
     for c in range(300):
