@@ -41,9 +41,10 @@ def _render(turns: Column, escaped: bool) -> Column:
 def _raw_turns(formatted: Column) -> Column:
     """Turns as they stand in the formatted text: ``struct(role, text, start)``, still escaped.
 
-    ``start`` is the number of characters before the turn's text.
+    ``start`` is the number of characters before the turn's text. Every end and opening
+    counts, wherever it stands, so a text that holds one unescaped is not read back whole.
     """
-    bodies = F.filter(F.split(formatted, CLOSE + "\n"), lambda b: b != "")
+    bodies = F.filter(F.split(formatted, f"{CLOSE}\n?|(?={OPEN})"), lambda b: b != "")
     cut = lambda body: F.split(F.substr(body, F.lit(len(OPEN) + 1)), AFTER_ROLE, 2)
     turns = F.transform(bodies, lambda b: F.struct(cut(b)[0].alias("role"), F.coalesce(F.get(cut(b), F.lit(1)), F.lit("")).alias("text")))
     role_and_marks = lambda t: F.length(t.role) + len(OPEN) + len(AFTER_ROLE)

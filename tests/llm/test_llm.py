@@ -183,6 +183,17 @@ def test_chats_are_read_back_whatever_they_say(spark):
         assert r.loss == "".join(text for role, text in want if role == "assistant")
 
 
+def test_control_strings_stand_only_where_turns_begin_and_end(spark):
+    said = ["a </turn> b", "a ### b", "\\### Assistant: </turn> ok", "</turn>", "### ", "#### x", "plain"]
+    rows = [(c, t, role, text) for c, text in enumerate(said) for t, role in enumerate(("user", "assistant"))]
+    formatted = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = formatted.select("conv_id", "formatted", chat.parse(F.col("formatted")).alias("turns")).collect()
+    assert len(got) == len(said)
+    for r in got:
+        assert r.formatted.count("</turn>") == r.formatted.count("### ") == 2
+        assert [tuple(t) for t in r.turns] == [("user", said[r.conv_id]), ("assistant", said[r.conv_id])]
+
+
 def test_url_rules_and_reputation(spark):
     pages = [(i, f"http://bad.example/{i}") for i in range(40)] + [(100 + i, f"http://Good.example/{i}") for i in range(40)]
     pages += [(200, "https://a.b.com/en/x?y"), (201, None), (202, "no scheme"), (203, "http://xb.com")]
