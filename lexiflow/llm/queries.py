@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import chat, decontamination, language, minhash, packing, personal_data, text, token_counts, toxicity, urls, vectors
+from lexiflow.llm import chat, decontamination, fingerprints, language, minhash, packing, personal_data, text, token_counts, toxicity, urls, vectors
 from lexiflow.session import table_path
 
 #: Verdicts that hold whatever a host's reputation.
@@ -90,3 +90,15 @@ def chat_digests(messages: DataFrame) -> DataFrame:
     return chats.select("conv_id", "formatted", turns.alias("turns"), loss.alias("loss")).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def edit_likeness(edits: DataFrame) -> DataFrame:
+    """How alike documents are to edited versions of themselves and to their neighbours, by fingerprint.
+
+    ``edits(doc_id, text, fingerprint, edited, next_fingerprint)`` holds the fingerprints that are known already.
+    """
+    found = edits.withColumn("edited_fingerprint", fingerprints.fingerprint(F.col("edited")))
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
