@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import chat, decontamination, fingerprints, language, minhash, packing, personal_data, text, token_counts, toxicity, urls, vectors
-from lexiflow.session import table_path
+from lexiflow.llm import chat, conversations, decontamination, fingerprints, language, minhash, packing, personal_data, text, token_counts, toxicity, urls, vectors
+from lexiflow.session import freeze, table_path
 
 #: Verdicts that hold whatever a host's reputation.
 URL_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/"))
@@ -102,3 +104,14 @@ def edit_likeness(edits: DataFrame) -> DataFrame:
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def conversation_repairs(messages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``ids(conv_id)``, from what is left of it in ``messages``.
+
+    A conversation of which nothing is left has no faults and needs no repair.
+    """
+    rows = freeze(conversations.numbered(messages))
+    found = ids.distinct().join(conversations.structure(rows), "conv_id", "left").join(conversations.audits(conversations.repair(rows)), "conv_id", "left")
+    numbers = ["gaps", *conversations.FAULTS, "illegal", "cost"]
+    return found.fillna(0, numbers).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}).select("conv_id", *numbers, "audit", "repaired_sha256")
