@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm import chat, conversations, decontamination, fingerprints, language, minhash, packing, personal_data, text, token_counts, toxicity, urls, vectors
+from lexiflow.llm import chat, conversations, decontamination, fingerprints, language, minhash, packing, personal_data, phrases, text, token_counts, toxicity, urls, vectors
 from lexiflow.session import freeze, table_path
 
 #: Verdicts that hold whatever a host's reputation.
@@ -94,6 +94,11 @@ def chat_digests(messages: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, for each language of the documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def edit_likeness(edits: DataFrame) -> DataFrame:
     """How alike documents are to edited versions of themselves and to their neighbours, by fingerprint.
 
