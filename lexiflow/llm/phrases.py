@@ -26,7 +26,7 @@ from lexiflow.session import freeze
 #: Words in the longest phrase.
 LONGEST = 3
 #: Bytes of text whose windows a task counts at once, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 UNKNOWN = "und"
 
 #: Marks a spelled-out word, and a piece's end. No word holds it, as texts are cut there.
@@ -121,12 +121,14 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     words = [F.coalesce(F.get(F.split("window", " "), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns)]  # padded
     windows = (texts.mapInArrow(_window_counts(names), "lang string, window string, n long")
                .groupBy("lang", "window").agg(F.sum("n").alias("n")).select("lang", *words, "n"))
+    # Tests that involve ``n`` stay above the shuffle of windows, so both uses share it.
+    longest = windows.filter(F.when(F.col("n") >= least, F.col(columns[-1]) != "").otherwise(False))
     # Null stands for the words that ROLLUP has dropped; what is padded is no phrase of that length.
-    shorter = windows.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n")).select("lang", *columns[:-1], F.lit(None).cast("string").alias(columns[-1]), "n")
-    every = windows.select("lang", *columns, "n").union(shorter).filter("lang IS NOT NULL")
-    for c in columns[1:]:
-        every = every.filter(F.col(c).isNull() | (F.col(c) != ""))
-    found = freeze(every.filter((F.col("n") >= least) | F.col("w1").isNull()))
+    shorter = windows.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n")).filter("lang IS NOT NULL")
+    for c in columns[1:-1]:
+        shorter = shorter.filter(F.col(c).isNull() | (F.col(c) != ""))
+    shorter = shorter.filter((F.col("n") >= least) | F.col("w1").isNull())
+    found = freeze(longest.select("lang", *columns, "n").union(shorter.select("lang", *columns[:-1], F.lit(None).cast("string"), "n")))
 
     spelled = found.sparkSession.createDataFrame([(n, w) for w, n in names.items()], "name string, word string")
     phrases = found.filter("w1 IS NOT NULL")
