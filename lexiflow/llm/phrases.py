@@ -5,9 +5,10 @@ ones that follow it in its piece of text, padded at the piece's end. Only these
 counted. Spark's ROLLUP then drops their last words one by one and adds up, which gives the
 counts of all shorter phrases without ever listing them in the texts.
 
-Windows are many, so they are kept small. Each task counts its own first, and the most
-frequent words, a fixed number, go by a single character. Rarer words are spelled out, so
-nothing depends on which words have such a short name.
+Windows are many, so they are kept small. Each task counts its own first. Frequent words, a
+fixed number at most, go by short names, and others are spelled out, unless the names cover
+all words that are frequent enough for a phrase: then a window ends before any other word.
+Once counted, rare windows are folded into their beginnings before the ROLLUP.
 """
 
 from __future__ import annotations
@@ -29,14 +30,20 @@ LONGEST = 3
 BLOCK_BYTES = 4 << 20
 UNKNOWN = "und"
 
+#: Frequent words that get a short name, at most, and the longest of them in bytes, so that all fit in a task.
+NAMED, NAMED_BYTES = 1 << 19, 64
+
 #: Marks a spelled-out word, and a piece's end. No word holds it, as texts are cut there.
 _CUT = "."
 #: A-Z become lower case, what ends a piece the cut, and tabs spaces.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
-#: Characters that stand for frequent words: two or three bytes each.
-_NAMES = [chr(c) for c in [*range(0xA1, 0x2000), *range(0x2100, 0x3000), *range(0x3001, 0xD800)]]
-#: Longest word, in bytes, that gets a short name, so that all of them fit in a task.
-_NAMED_BYTES = 64
+#: Characters of short names, two or three bytes each.
+_LETTERS = [chr(c) for c in [*range(0xA1, 0x2000), *range(0x2100, 0x3000), *range(0x3001, 0xD800)]]
+
+
+def _name(i: int) -> str:
+    """One character for the first words, two for the others."""
+    return _LETTERS[i] if i < len(_LETTERS) else _LETTERS[i // len(_LETTERS) - 1] + _LETTERS[i % len(_LETTERS)]
 
 
 def _words(texts: list[bytes]) -> pa.Array:
@@ -67,42 +74,42 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([counts.field("values").cast(pa.string()), counts.field("counts")], ["word", "n"])
 
 
-def _window_counts(names: dict[str, str]):
-    """``(lang, window, n)``: windows as named words with spaces between."""
-    known = pa.array([w.encode() for w in names], pa.large_binary())
-    short = pa.array(list(names.values()), pa.string())
+def _window_counts(words: pd.Series, complete: bool):
+    """``(lang, head, last, n)``: windows by their named words, the last one apart.
+
+    Where ``words`` are ``complete``, no other word can be part of a phrase.
+    """
+    known, short = pa.array(words, pa.string()), pa.array(map(_name, range(len(words))), pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             coded = _words(texts).dictionary_encode()
-            distinct = coded.dictionary
+            distinct = coded.dictionary.cast(pa.string())
             at = pc.index_in(distinct, known)
-            spelled = pc.binary_join_element_wise(pa.scalar(_CUT), distinct.cast(pa.string()), "")
-            written = pc.coalesce(short.take(at), spelled)
-            cut = pc.index(distinct, pa.scalar(_CUT.encode(), pa.large_binary())).as_py()
+            spelled = pc.binary_join_element_wise(_CUT, distinct, "")
+            written = pc.coalesce(short.take(at), pa.scalar(None, pa.string()) if complete else spelled)
+            ends = pc.or_(pc.equal(distinct, _CUT), pc.is_null(written)).to_numpy(zero_copy_only=False)
+            cut = pc.index(distinct, _CUT).as_py()
 
             word = coded.indices.to_numpy().astype(np.int64)
-            following, ended = [word], word == cut
-            for step in range(1, LONGEST):
+            following, ended = [], np.zeros(len(word), bool)
+            for step in range(LONGEST):
                 ahead = np.append(word[step:], np.full(min(step, len(word)), cut))
-                ended = ended | (ahead == cut)
-                following.append(np.where(ended, -1, ahead))
-            starts = word != cut
-            if not starts.any():
-                continue
-            columns = [c[starts] for c in following]
+                ended = ended | ends[ahead]
+                following.append(np.where(ended, -1, ahead)[word != cut])
             # Numbers of ever longer beginnings stay below the number of words, so pairs fit in 64 bits.
-            number = columns[0]
-            for column in columns[1:]:
+            number = np.zeros(len(following[0]), np.int64)
+            for column in following:
                 number = pd.factorize(number << 32 | column + 1)[0]
             counts = np.bincount(number)
             first = np.empty(len(counts), np.int64)
             first[number[::-1]] = np.arange(len(number))[::-1]
-            parts = [written.take(pa.array(c[first], mask=c[first] < 0)) for c in columns]
-            windows = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-            for start in range(0, len(windows), 1 << 16):
-                piece = windows.slice(start, 1 << 16)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(piece)), piece, pa.array(counts[start : start + len(piece)])], ["lang", "window", "n"])
+            for start in range(0, len(counts), 1 << 16):
+                chosen = first[start : start + (1 << 16)]
+                parts = [pc.fill_null(written.take(pa.array(c[chosen], mask=c[chosen] < 0)), "") for c in following]
+                head = pc.utf8_rtrim(pc.binary_join_element_wise(*parts[:-1], " "), " ")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(chosen)), head, parts[-1], pa.array(counts[start : start + (1 << 16)])], ["lang", "head", "last", "n"])
 
     return run
 
@@ -113,28 +120,35 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     Returns ``(lang, w1, w2, w3, n)``, with null for the words that a shorter phrase lacks,
     and ``(lang, total)``. ``texts`` has ``lang`` and ``text`` without nulls.
     """
-    counts = texts.mapInArrow(_word_counts, "word string, n long").filter((F.col("word") != _CUT) & (F.octet_length("word") <= _NAMED_BYTES))
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(len(_NAMES)).select("word").collect()
-    names = {r.word: name for r, name in zip(frequent, _NAMES)}
+    counts = texts.mapInArrow(_word_counts, "word string, n long").filter(F.col("word") != _CUT)
+    common = counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    named = common.withColumn("short", F.octet_length("word") <= NAMED_BYTES).orderBy(F.desc("short"), F.desc("n"), "word").limit(NAMED)
+    named = named.select(F.when(F.col("short"), F.col("word")).alias("word")).toPandas().word
+    words = named.dropna()
+
+    windows = texts.mapInArrow(_window_counts(words, len(words) == len(named) < NAMED), "lang string, head string, last string, n long")
+    # Windows with the same head meet in one task, where all but the frequent ones are folded.
+    counted = windows.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
+    rare = F.when((F.col("n") < least) | (F.col("last") == ""), F.col("n")).otherwise(0)
+    heads = counted.groupBy("lang", "head").agg(F.sum("n").alias("all"), F.sum(rare).alias("n"))
+    beginning = F.when(F.col("all") >= least, F.col("head")).otherwise(F.substring_index("head", " ", 1)).alias("head")
+    folded = heads.select("lang", beginning, "n").groupBy("lang", "head").agg(F.sum("n").alias("n")).select("lang", "head", F.lit("").alias("last"), "n")
+    longest = counted.filter(F.when(F.col("n") >= least, F.col("last") != "").otherwise(False))
 
     columns = [f"w{i + 1}" for i in range(LONGEST)]
-    words = [F.coalesce(F.get(F.split("window", " "), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns)]  # padded
-    windows = (texts.mapInArrow(_window_counts(names), "lang string, window string, n long")
-               .groupBy("lang", "window").agg(F.sum("n").alias("n")).select("lang", *words, "n"))
-    # Tests that involve ``n`` stay above the shuffle of windows, so both uses share it.
-    longest = windows.filter(F.when(F.col("n") >= least, F.col(columns[-1]) != "").otherwise(False))
+    padded = [F.coalesce(F.get(F.split("head", " "), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns[:-1])]
+    sums = longest.union(folded).select("lang", *padded, F.col("last").alias(columns[-1]), "n").rollup("lang", *columns).agg(F.sum("n").alias("n"))
     # Null stands for the words that ROLLUP has dropped; what is padded is no phrase of that length.
-    shorter = windows.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n")).filter("lang IS NOT NULL")
-    for c in columns[1:-1]:
-        shorter = shorter.filter(F.col(c).isNull() | (F.col(c) != ""))
-    shorter = shorter.filter((F.col("n") >= least) | F.col("w1").isNull())
-    found = freeze(longest.select("lang", *columns, "n").union(shorter.select("lang", *columns[:-1], F.lit(None).cast("string"), "n")))
+    phrases = sums.filter("lang IS NOT NULL")
+    for c in columns:
+        phrases = phrases.filter(F.col(c).isNull() | (F.col(c) != ""))
+    found = freeze(phrases.filter((F.col("n") >= least) | F.col("w1").isNull()))
 
-    spelled = found.sparkSession.createDataFrame([(n, w) for w, n in names.items()], "name string, word string")
+    names = pd.DataFrame({"name": [_name(i) for i in range(len(words))], "word": words.to_numpy()}, dtype=object)
+    spelled = found.sparkSession.createDataFrame(names, "name string, word string")
     phrases = found.filter("w1 IS NOT NULL")
     for c in columns:
-        own = F.coalesce("word", F.substring(c, 2, 1 << 30))
-        phrases = phrases.join(F.broadcast(spelled), F.col(c) == F.col("name"), "left").withColumn(c, own).drop("name", "word")
+        phrases = phrases.join(F.broadcast(spelled), F.col(c) == F.col("name"), "left").withColumn(c, F.coalesce("word", F.substring(c, 2, 1 << 30))).drop("name", "word")
     return phrases, found.filter("w1 IS NULL").select("lang", F.col("n").alias("total"))
 
 

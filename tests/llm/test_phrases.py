@@ -41,9 +41,10 @@ def _docs():
     return docs + [("en", None), ("en", ""), ("de", " . "), ("fr", "New York City " * 400), (None, "ab " * 30)]
 
 
-@pytest.mark.parametrize("block,names", [(P.BLOCK_BYTES, len(P._NAMES)), (200, 3)])
-def test_matches_plain_count(spark, monkeypatch, block, names):
-    monkeypatch.setattr(P, "_NAMES", P._NAMES[:names])
+@pytest.mark.parametrize("block,named,letters", [(P.BLOCK_BYTES, P.NAMED, len(P._LETTERS)), (200, 8, 3)])
+def test_matches_plain_count(spark, monkeypatch, block, named, letters):
+    monkeypatch.setattr(P, "NAMED", named)
+    monkeypatch.setattr(P, "_LETTERS", P._LETTERS[:letters])
     monkeypatch.setattr(P, "BLOCK_BYTES", block)
     docs = _docs()
     frame = spark.createDataFrame([(*d, "kept out") for d in docs], "lang string, text string, phrase string")
