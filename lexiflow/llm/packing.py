@@ -11,7 +11,6 @@ then look up their place by length and by their rank among those of that length.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,9 +30,15 @@ RANK_ROWS = 500_000
 #: Encoded words that a task remembers, about.
 REMEMBERED = 500_000
 
-#: Runs of spaces, and white space other than space and line feed, as tokenizers see it.
-_OTHER_SPACE = re.compile("  |[%s]" % "".join(map(chr, [
-    9, *range(0x0B, 0x0E), *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])))
+#: Words that are encoded as one text.
+RUN_WORDS = 100
+
+#: Two spaces, and white space other than space and line feed, as tokenizers see it.
+_OTHER_SPACE = ["  ", *map(chr, [
+    9, *range(0x0B, 0x0E), *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])]
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
+_END_MARKS = frozenset(",.;:!?")
 
 
 class Encoder:
@@ -41,25 +46,45 @@ class Encoder:
 
     Byte-level pre-tokens take a single space together with the word after it, so a
     text with single spaces only is the chain of its words, each after a space but
-    the first. Other texts are encoded whole.
+    the first. Other texts are encoded whole. Letters and the marks after them are
+    pre-tokens of their own too, so ``word,`` is ``word`` and a mark.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizer(definition)
-        self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
+        self.after_space = np.zeros(size, bool)
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+        self.marks = dict(zip(_END_MARKS, self._encode(list(_END_MARKS))))
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
         return [array(code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space. Runs of words are told apart by their tokens that begin with one."""
+        runs = [words[i : i + RUN_WORDS] for i in range(0, len(words), RUN_WORDS)]
+        data = b"".join(self._encode(["".join([f" {w}" for w in run]) for run in runs]))
+        starts = np.flatnonzero(self.after_space[np.frombuffer(data, self.dtype)])
+        if len(starts) != len(words):  # a tokenizer that gives the space a token of its own, or none
+            return self._encode([f" {w}" for w in words])
+        places = [*(starts * self.dtype.itemsize).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(places, places[1:])]
+
+    def _learn(self, words: set[str]) -> None:
+        marked = [w for w in words if w[-1:] in _END_MARKS and w[-2:-1].isalnum() and w[-2].isascii()]
+        plain = list((words.difference(marked) | {w[:-1] for w in marked}).difference(self.known))
+        self.known.update(zip(plain, self._encode_words(plain)))
+        self.known.update([(w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked])
+
     def ids(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
+        split = [None if any(s in t for s in _OTHER_SPACE) else t.split(" ") for t in texts]
+        self._learn({w for words in split if words for w in words[1:]}.difference(self.known))
         known = self.known
-        split = [None if _OTHER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({w for words in split if words for w in words[1:]}.difference(known))
-        known.update(zip(new, self._encode([f" {w}" for w in new])))
         heads = self._encode([words[0] if words else t for words, t in zip(split, texts)])
         return [head + b"".join(map(known.__getitem__, words[1:])) if words else head for head, words in zip(heads, split)]
 
