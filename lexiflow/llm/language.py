@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.text import blocks, word_ngrams
+from lexiflow.llm.text import blocks, parts, word_ngrams
 
 BUCKETS, SIZES = 1 << 16, (1, 2, 3, 4)
 #: What a switch of language costs, in the words' log-likelihoods.
@@ -45,7 +45,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return [w for w in _WORD.findall(text.lower()) if w.isalpha()] if text else []
+    words = _WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    # Digits such as superscripts end a word too.
+    return "".join([c if c.isalpha() else " " for c in " ".join(words)]).split()
 
 
 def _scripts(words: Sequence[str]) -> np.ndarray:
@@ -107,9 +111,11 @@ def _ngram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 by_language.setdefault(lang, Counter()).update(words_of(text))
             for lang, words in by_language.items():
                 if words:
-                    names, n = list(words), np.fromiter(words.values(), float, len(words))
-                    owner, bucket = word_ngrams(names, BUCKETS, SIZES)
-                    counts = np.concatenate([np.bincount(bucket, n[owner], BUCKETS), np.bincount(_scripts(names), n, len(SCRIPTS))])
+                    counts = np.zeros(BUCKETS + len(SCRIPTS))
+                    for names in parts(list(words)):
+                        n = np.array([words[w] for w in names], float)
+                        owner, bucket = word_ngrams(names, BUCKETS, SIZES)
+                        counts += np.concatenate([np.bincount(bucket, n[owner], BUCKETS), np.bincount(_scripts(names), n, len(SCRIPTS))])
                     place = np.flatnonzero(counts)
                     yield pd.DataFrame({"lang": lang, "place": place, "n": counts[place].astype(np.int64)})
 
@@ -151,7 +157,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 split = [words_of(t) if names else [] for t in texts[start:end]]
                 new = list({w for words in split for w in words}.difference(known))
                 if new:
-                    scores = sent.value.word_scores(new)
+                    scores = np.concatenate([sent.value.word_scores(part) for part in parts(new)])
                     table = np.vstack([table, scores]) if known else scores
                     known.update(zip(new, range(len(known), len(known) + len(new))))
                 for words in split:

@@ -58,6 +58,12 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
         return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def parts(words: Sequence[str], size: int = 20_000) -> Iterator[Sequence[str]]:
+    """``words`` in parts whose n-grams take little memory."""
+    for start in range(0, len(words), size):
+        yield words[start : start + size]
+
+
 def word_ngrams(words: Sequence[str], buckets: int, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of each word between ``<`` and ``>``, and of the whole word.
 
