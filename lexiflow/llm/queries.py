@@ -51,8 +51,7 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a model that has not seen the fifth of them marked ``held_out``."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").filter(_fold(5) != 0).select("doc_id", "toxic")
-    scored = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    scored = toxicity.score(docs, toxicity.fit(docs, _table(spark, data_dir, "labels").filter(_fold(5) != 0)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiflow.llm.text import blocks, word_ngrams
+from lexiflow.llm.text import blocks, parts, word_ngrams
 
 BUCKETS, SIZES, DIMENSIONS = 1 << 17, (3, 4, 5), 8
 PASSAGE_WORDS = 20
@@ -29,10 +29,8 @@ PASSAGE_WORDS = 20
 LEAST_TEXTS, DECAY = 3, 1e-5
 #: Labelled texts that training takes at most, the same ones each time.
 TRAINING_ROWS = 4000
-#: Words of each of them that training reads at most. Scoring reads whole texts.
-TRAINING_WORDS = 1000
-#: Words whose n-grams are worked out at once in training.
-VOCABULARY_BLOCK = 20_000
+#: Words of the training texts that a step works on at once.
+STEP_WORDS = 1 << 20
 REMEMBERED = 500_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -83,21 +81,22 @@ def _chance(logit):
 
 
 def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: float = 0.05, seed: int = 0) -> Model:
-    """Fits embeddings and softmax in numpy. Without texts of both classes the model scores every text alike."""
+    """Fits embeddings and softmax in numpy. Without texts of both classes the model scores every text alike, without any below 0.5."""
     toxic = np.asarray(toxic, bool)
-    model = Model(np.zeros(BUCKETS), float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
+    model = Model(np.zeros(BUCKETS), float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 2))))
     index: dict[str, int] = {}
-    docs = [np.array([index.setdefault(w, len(index)) for w in words_of(t)[:TRAINING_WORDS]], np.int32) for t in texts]
+    docs = [np.array([index.setdefault(w, len(index)) for w in words_of(t)], np.int32) for t in texts]
     if toxic.all() or not toxic.any() or not index:
         return model
     vocabulary = list(index)
     del index
-    parts = []
-    for start in range(0, len(vocabulary), VOCABULARY_BLOCK):
-        word, gram = word_ngrams(vocabulary[start : start + VOCABULARY_BLOCK], BUCKETS, SIZES)
-        parts.append(((word + start).astype(np.int32), gram.astype(np.int32)))
-    owner, bucket = (np.concatenate(column) for column in zip(*parts))
-    del parts
+    grams, start = [], 0
+    for part in parts(vocabulary):
+        word, gram = word_ngrams(part, BUCKETS, SIZES)
+        grams.append(((word + start).astype(np.int32), gram.astype(np.int32)))
+        start += len(part)
+    owner, bucket = (np.concatenate(column) for column in zip(*grams))
+    del grams
     share = (1 / np.bincount(owner))[owner].astype(np.float32)
     # N-grams of a few texts only say more about those texts than about toxicity.
     distinct = [np.unique(d) for d in docs]
@@ -119,7 +118,11 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: fl
     pair_passage, pair_word = np.concatenate(pair_passage), np.concatenate(pair_word)
     length, doc_of = np.array(length), np.array(doc_of)
     first = np.searchsorted(doc_of, np.arange(len(docs)))
-    scale = (1 / length)[pair_passage].astype(np.float32)
+    steps_over = [slice(i, i + STEP_WORDS) for i in range(0, len(pair_word), STEP_WORDS)]
+
+    def summed(to: np.ndarray, of: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        """Sums of ``values[of]`` by ``to``, over all pairs."""
+        return sum((np.bincount(to[s], values[of[s]], size) for s in steps_over), np.zeros(size))
 
     random = np.random.default_rng(seed)
     embeddings, softmax, bias = random.normal(0, 0.1, (len(used), DIMENSIONS)), random.normal(0, 0.1, DIMENSIONS), 0.0
@@ -128,7 +131,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: fl
     for step in range(1, steps + 1):
         # The softmax is linear: a word's logit is the mean of its n-grams' logits.
         by_word = np.bincount(owner, (embeddings @ softmax)[bucket] * share, len(vocabulary))
-        logits = np.bincount(pair_passage, by_word[pair_word] * scale, len(length)) + bias
+        logits = summed(pair_passage, pair_word, by_word, len(length)) / length + bias
         # Clean texts: every passage. Toxic texts: the most toxic passage; in the first steps all, to find out which.
         weight = np.ones(len(length))
         if step > steps // 5:
@@ -136,7 +139,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 150, rate: fl
             weight = np.where((target == 0) | (logits >= most[doc_of]), 1.0, 0.0)
         weight = np.where(target == 1, weight / (weight * target).sum(), weight / (weight * (1 - target)).sum())
         error = (_chance(logits) - target) * weight
-        by_word = np.bincount(pair_word, error[pair_passage] * scale, len(vocabulary))
+        by_word = summed(pair_word, pair_passage, error / length, len(vocabulary))
         by_bucket = np.bincount(bucket, by_word[owner] * share, len(used))
         gradients = (by_bucket[:, None] * softmax + DECAY * embeddings, by_bucket @ embeddings, np.array([error.sum()]))
         values = [embeddings, softmax, np.array([bias])]
@@ -162,7 +165,7 @@ class Scorer:
         split = [words_of(t) for t in texts]
         new = list({w for words in split for w in words}.difference(self.known))
         if new:
-            self.known.update(zip(new, self.model.word_logits(new).tolist()))
+            self.known.update([pair for part in parts(new) for pair in zip(part, self.model.word_logits(part).tolist())])
         scores = []
         for words in split:
             most = 0.0
@@ -180,15 +183,15 @@ def _train_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 
-def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Trains on ``labelled(doc_id, text, toxic)``; beyond ``rows`` rows, on those with the lowest hash of ``doc_id``.
+def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """Trains on the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks 1 or 0.
 
-    Rows with a null text or label teach nothing. ``toxic`` is 1 or 0. One task trains
-    on the sample, at most ``rows`` texts of TRAINING_WORDS words, so the driver gets the model only.
+    Beyond ``rows`` labels, those with the lowest hash of ``doc_id`` count; only their texts
+    are fetched, and read whole by one task, so the driver gets the model only. Null texts
+    and labels teach nothing. Without any label no text is found toxic.
     """
-    start = F.array_join(F.slice(F.split("text", " ", TRAINING_WORDS + 1), 1, TRAINING_WORDS), " ")
-    sample = (labelled.filter("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", start.alias("text"), "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text", "toxic"))
+    chosen = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    sample = docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     trained = sample.repartition(1).mapInPandas(_train_in_task, "weights binary, bias double").first()
     return Model(np.frombuffer(trained.weights), trained.bias) if trained else train([], [])
 

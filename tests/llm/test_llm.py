@@ -142,7 +142,16 @@ def test_toxicity_reaches_misspellings():
     model = toxicity.train(clean + toxic, [0] * 300 + [1] * 60)
     scores = toxicity.Scorer(model)([clean[0], toxic[0], " ".join(WORDS[:12] + ["horriblemen", "horribelman"]), "", None])
     assert scores[0] < 0.5 < scores[1] and scores[2] > scores[0] and all(0 <= s <= 1 for s in scores)
-    assert toxicity.Scorer(toxicity.train([], []))(["any"]) == [0.5]
+
+
+def test_toxicity_learns_from_whole_texts_and_nothing_without_labels(spark):
+    chosen = random.Random(6)
+    late = lambda word: " ".join([*chosen.choices(WORDS, k=1500), *[word] * 4])
+    docs = spark.createDataFrame([(i, late("horribleman") if i < 40 else late("kane")) for i in range(160)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic"))
+    asked = spark.createDataFrame([("such a horribleman here",), (" ".join(WORDS[:8]),)], "text string")
+    assert [r.predicted for r in toxicity.score(asked, toxicity.fit(docs, labels)).collect()] == [1, 0]
+    assert {r.predicted for r in toxicity.score(asked, toxicity.fit(docs, labels.limit(0))).collect()} == {0}
 
 
 def test_languages_and_spans(spark):
@@ -150,9 +159,9 @@ def test_languages_and_spans(spark):
     docs = spark.createDataFrame([(*line,) for line in lines * 5] + [(None, "en"), ("x", None)], "text string, lang string")
     model = language.fit(docs)
     mixed = " ".join([lines[0][0]] * 4 + [lines[1][0]] * 3)
-    asked = spark.createDataFrame([(mixed,), ("река",), ("12 !",), (None,), ("",)], "text string")
+    asked = spark.createDataFrame([(mixed,), ("река",), ("12 !",), (None,), ("",), ("m² km²",)], "text string")
     rows = language.identify(asked, model).collect()
-    assert [r.lang_pred for r in rows] == ["en", "ru", "und", "und", "und"]
+    assert [r.lang_pred for r in rows[:5]] == ["en", "ru", "und", "und", "und"] and rows[5].lang_pred in ("en", "de")
     assert [s.lang for s in rows[0].lang_spans] == ["en", "de"]
     assert language.identify(asked, language.fit(docs.limit(0))).first().lang_pred == "und"
 
