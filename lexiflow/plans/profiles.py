@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lexiflow import schemas
 from lexiflow.functions.text import prefix_values as prefix_expr
 from lexiflow.operators import joins, records
-from lexiflow.session import fresh_path, table_path
+from lexiflow.session import table_path, work_path
 from lexiflow.sources.tables import read_table
+from lexiflow.sources.versions import read_newest, replace_table
 
 
 def person_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +72,25 @@ def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _profile_path(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "profiles", data_dir)
+
+
+def profile_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The profile table as it was last written to ``table``, or to its place in the work area."""
+    return read_newest(spark, table or _profile_path(spark, data_dir), schemas.PROFILE)
+
+
 def profile_enrichment(
     spark: SparkSession, data_dir: str, output: str | None = None, show: bool = True
 ) -> DataFrame:
     """Build the profile table, write it and return it.
 
+    It replaces an earlier table at ``output`` (by default a place in the work area): readers
+    of ``profile_table`` see the new one, while DataFrames read before keep their rows.
     The returned DataFrame reads the written files, so later use does not repeat the joins.
-    ``output`` must not exist yet; without it each call writes a folder of its own.
     """
-    output = output or fresh_path(spark, "profiles", data_dir)
-    build_profiles(spark, data_dir).write.parquet(output)
-    written = read_table(spark, output, schemas.PROFILE)
+    written = replace_table(build_profiles(spark, data_dir), output or _profile_path(spark, data_dir), schemas.PROFILE)
     if show:
         records.preview(written, 6)
     return written
@@ -93,14 +102,12 @@ def profile_title_upsert(
     """Overwrite each profile's job title with every matching employment row's title.
 
     A match with a null title overwrites a known one; profiles without a match stay.
-    The updated table is written to ``output``, which must not exist yet, or to a
-    folder of its own, and returned.
+    The updated table replaces the earlier profile table, as in ``profile_enrichment``,
+    and is returned.
     """
     profiles = build_profiles(spark, data_dir)
     updated = joins.upsert_field(profiles, employment(spark, data_dir), "jobTitle")
-    output = output or fresh_path(spark, "profiles_updated", data_dir)
-    updated.write.parquet(output)
-    return read_table(spark, output, schemas.PROFILE)
+    return replace_table(updated, output or _profile_path(spark, data_dir), schemas.PROFILE)
 
 
 def full_outer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ from lexiflow.classify.bayes import LABEL
 from lexiflow.classify.encoding import COPIES
 from lexiflow.plans.messages import DISTINCT_LINES_SQL, labelled_rows, malformed_line_quarantine, tokens_sql
 from lexiflow.session import files_version, fresh_path, table_path, work_path
+from lexiflow.sources import labelled as labelled_src
+from lexiflow.sources.numbering import number_lines
+from lexiflow.sources.versions import new_version
 
 # The two classes, negative first: ham is class 0 and spam class 1.
 CLASS_LABELS = ("ham", "spam")
@@ -31,10 +34,14 @@ POSITIVE_LABEL = "spam"
 
 
 class SpamCorpus:
-    """Intermediate tables of the classifier over one folder of input tables."""
+    """Intermediate tables of the classifier over one folder of input tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_terms: int = encoding.MAX_TERMS):
+    ``labelled(line_id, label, text)`` takes the place of the folder's labelled lines.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, max_terms: int = encoding.MAX_TERMS, labelled: DataFrame | None = None):
         self.spark = spark
+        self._given = labelled
         self.data_dir = data_dir
         self.max_terms = max_terms
         self._persisted: list[DataFrame] = []
@@ -53,7 +60,7 @@ class SpamCorpus:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return labelled_rows(self.spark, self.data_dir)
+        return labelled_rows(self.spark, self.data_dir) if self._given is None else self._given
 
     @cached_property
     def folded(self) -> DataFrame:
@@ -298,10 +305,15 @@ def train_spam_classifier(
     refits at the best value, adds a version to the model folder, reloads it and scores the
     held-out rows with the reloaded model.
     """
-    model_dir, version = model_dir or default_model_dir(spark, data_dir), persist.new_version()
+    model_dir, version = model_dir or default_model_dir(spark, data_dir), new_version()
     # The lines set aside are kept with the model they were left out of.
     malformed_line_quarantine(spark, data_dir, f"{model_dir}/{version}/quarantine")
-    corpus = SpamCorpus(spark, data_dir)
+    return train_on_corpus(SpamCorpus(spark, data_dir), model_dir, version, grid)
+
+
+def train_on_corpus(corpus: SpamCorpus, model_dir: str, version: str, grid=None) -> dict:
+    """Tunes, saves, reloads and evaluates a classifier of ``corpus``; see ``train_spam_classifier``."""
+    spark = corpus.spark
     try:
         grid_result = corpus.cross_validate(grid).persist()
         best = grid_result.filter("best").first()
@@ -346,6 +358,36 @@ def train_spam_classifier(
         corpus.close()
 
 
+def train_on_text_files(spark: SparkSession, folder: str, model_dir: str, registry: str, grid=None) -> tuple[DataFrame, dict]:
+    """Trains on the labelled lines of the UTF-8 text files in ``folder``.
+
+    LF, CR and CR LF end a line. Lines get lasting ids from ``registry`` (see
+    ``sources.numbering``), and ids decide the split, so later trainings keep every earlier
+    line on its side. Returns the metrics of ``train_spam_classifier`` and
+    ``line_id, label, text, split, prediction`` for each line labelled exactly ``ham`` or
+    ``spam``, scored by the reloaded model.
+    """
+    version = new_version()
+    lines = number_lines(spark.read.text(folder), registry)
+    labelled_src.malformed_lines(lines).write.parquet(f"{model_dir}/{version}/quarantine")
+    corpus = SpamCorpus(spark, folder, labelled=labelled_src.labelled_text_scan(lines))
+    metrics = train_on_corpus(corpus, model_dir, version, grid)
+    rows = splits.stratified_split(corpus.labelled.filter(F.col("label").isin(*CLASS_LABELS)))
+    scored = persist.load_model(spark, model_dir).score_text(rows)
+    return scored.select("line_id", "label", "text", "split", "prediction"), metrics
+
+
+def text_file_training(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """The lines of ``folder`` with their side of the split and their prediction; prints the held-out area.
+
+    Model and line ids stay in ``keep``, by default a place in the work area for this folder.
+    """
+    keep = keep or work_path(spark, "text_file_model", folder)
+    scored, metrics = train_on_text_files(spark, folder, f"{keep}/model", f"{keep}/line_ids")
+    print(f"area under the precision-recall curve of {metrics['test_rows']} held-out lines: {metrics['test_area']}")
+    return scored
+
+
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """The model folder for ``data_dir``, trained first if this application has none yet."""
     model_dir = default_model_dir(spark, data_dir)
@@ -367,7 +409,7 @@ def ensure_screening_model(spark: SparkSession, data_dir: str) -> str:
         corpus = SpamCorpus(spark, data_dir)
         try:
             persist.save_model(
-                folder, persist.new_version(), corpus.encoder.model, corpus.fit(corpus.training, best),
+                folder, new_version(), corpus.encoder.model, corpus.fit(corpus.training, best),
                 corpus.coefficients(corpus.training, best), tuned.grid, {**tuned.settings, "smoothing": best},
             )
         finally:

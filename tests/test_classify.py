@@ -10,6 +10,7 @@ from lexiflow.classify import bayes, encoding, persist, pr_curve, splits, tuning
 from lexiflow.classify.bayes import LABEL
 from lexiflow.classify.encoding import COPIES
 from lexiflow.plans import spam
+from lexiflow.sources import versions
 
 CLASSES = ["ham", "spam"]
 
@@ -244,7 +245,7 @@ def test_unfinished_models_are_never_loaded(spark, data_root, scratch):
     spam.train_spam_classifier(spark, data_dir, f"{scratch}/model", grid=[1.0])
     first = persist.load_model(spark, f"{scratch}/model")
     # A later save that broke off before its last part.
-    first.encoder.save(f"{scratch}/model/{persist.new_version()}/encoder")
+    first.encoder.save(f"{scratch}/model/{versions.new_version()}/encoder")
     assert persist.load_model(spark, f"{scratch}/model").settings == first.settings
     spam.train_spam_classifier(spark, data_dir, f"{scratch}/model", grid=[0.5])
     assert persist.load_model(spark, f"{scratch}/model").settings["smoothing"] == 0.5

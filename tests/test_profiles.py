@@ -1,11 +1,11 @@
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiflow import schemas
 from lexiflow.operators import joins, records
 from lexiflow.plans import profiles
+from lexiflow.sources import versions
 
 from helpers import duck, duck_rows, rows_of
 
@@ -124,12 +124,25 @@ def test_earlier_results_survive_later_calls(spark, sf0001, job):
     assert rows_of(first) == rows_of(second)
 
 
-def test_written_profiles_are_never_replaced(spark, sf0001, scratch):
+def test_later_profile_tables_replace_earlier_ones(spark, sf0001, scratch):
     out = f"{scratch}/profiles"
+    assert profiles.profile_table(spark, sf0001, out).count() == 0
     first = profiles.profile_enrichment(spark, sf0001, output=out, show=False)
-    with pytest.raises(AnalysisException):
-        profiles.profile_enrichment(spark, sf0001, output=out, show=False)
-    assert first.count() > 0
+    enriched = rows_of(first)
+    updated = profiles.profile_title_upsert(spark, sf0001, output=out)
+    assert rows_of(profiles.profile_table(spark, sf0001, out)) == rows_of(updated) != enriched
+    assert rows_of(first) == enriched
+    profiles.profile_enrichment(spark, sf0001, output=out, show=False)
+    assert rows_of(profiles.profile_table(spark, sf0001, out)) == enriched
+
+
+def test_broken_writes_are_not_read(spark, sf0001, scratch):
+    out = f"{scratch}/profiles"
+    profiles.profile_enrichment(spark, sf0001, output=out, show=False)
+    whole = rows_of(profiles.profile_table(spark, sf0001, out))
+    # A version whose job ended before its marker was written.
+    spark.range(3).write.parquet(f"{out}/data/{versions.new_version()}")
+    assert rows_of(profiles.profile_table(spark, sf0001, out)) == whole
 
 
 def test_preview_rows_come_from_profiles(spark, sf0001):
