@@ -28,7 +28,7 @@ WINDOW = 1024
 #: Pieces of one length that are ranked in one task, about.
 RANK_ROWS = 500_000
 #: Encoded words that a task remembers, about.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 #: Words that are encoded as one text.
 RUN_WORDS = 100
@@ -210,16 +210,21 @@ def pack(docs: DataFrame, definition: str, end_id: int = 0, window: int = WINDOW
     A document is its text's ids, without added special tokens, and then ``end_id``.
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``, with ``keep_ids`` the
     piece's ``ids`` (unsigned little-endian 32-bit integers), ``sequence_id`` and
-    ``offset``. Pieces fill a sequence without gaps; only the last one can fall short
-    of ``window`` tokens. A null text counts as empty and gives ``end_id`` alone.
+    ``offset``. Pieces fill a sequence without gaps; only one sequence can fall short of
+    ``window`` tokens. Sequence ids are unique but not consecutive. A null text counts as empty and gives ``end_id`` alone.
     ``doc_id`` must be unique and not null. No documents give no pieces.
     """
     small_ids = not keep_ids and tokenizer(definition).get_vocab_size() <= 1 << 16
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     pieces = freeze(docs.select("doc_id", "text").mapInPandas(_pieces(definition, end_id, window, keep_ids), f"{schema}, ids binary"))
 
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``window`` rows
+    # Whole windows are sequences of their own: they stay where they are and are numbered by place.
+    shorter = F.col("length") < window
+    counts = {r[0]: r[1] for r in pieces.filter(shorter).groupBy("length").count().collect()}  # at most ``window`` rows
     runs = plan(counts, window)
+    free = sum(counts.values())  # no sequence without a piece
+    whole = pieces.filter(~shorter).withColumns({"sequence_id": free + F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = pieces.filter(shorter)
     parts = -(-max(counts.values(), default=1) // RANK_ROWS)
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("size"))
@@ -227,4 +232,5 @@ def pack(docs: DataFrame, definition: str, end_id: int = 0, window: int = WINDOW
     ranked = (pieces.withColumn("own", F.row_number().over(W.partitionBy("length", "part").orderBy("doc_id", "start")) - 1)
               .join(sizes.select("length", "part", before.alias("before")), ["length", "part"])
               .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", (F.col("before") + F.col("own")).alias("rank")))
-    return ranked.mapInPandas(_place(runs, small_ids, keep_ids), schema + ", ids binary" * keep_ids + ", sequence_id long, offset long")
+    placed = ranked.mapInPandas(_place(runs, small_ids, keep_ids), schema + ", ids binary" * keep_ids + ", sequence_id long, offset long")
+    return placed.union(whole.select(placed.columns))
