@@ -719,10 +719,19 @@ _RELAY_TERMS_SQL = f"""
 SELECT line_id, token AS term, count(*) AS c
 FROM ({tokens_sql(f"SELECT line_id, text FROM ({_RELAY_LINES_SQL})")}) GROUP BY ALL
 """
+_SCREENED_MESSAGES_SQL = scores_sql(
+    coefficients_sql(_TRAIN_ROWS_SQL, SCREENING_SMOOTHING_SQL), _RELAY_LINES_SQL, _RELAY_TERMS_SQL, "line_id, host, received_at"
+)
 RELAY_SPAM_SHARE_SQL = f"""
-WITH scored AS ({scores_sql(coefficients_sql(_TRAIN_ROWS_SQL, SCREENING_SMOOTHING_SQL), _RELAY_LINES_SQL, _RELAY_TERMS_SQL, "line_id, host, received_at")})
+WITH scored AS ({_SCREENED_MESSAGES_SQL})
 SELECT host, make_timestamp(epoch_us(received_at) // 15000000 * 15000000) AS batch_start,
        CAST(count(*) AS BIGINT) AS lines, CAST(sum(prediction) AS BIGINT) AS spam_lines,
        sum(prediction) / count(*) AS spam_share
 FROM scored GROUP BY ALL
 """
+RELAY_CONTEXT_LINES_SQL = f"""
+SELECT m.line_id AS message_id, m.host, m.received_at AS message_at, l.line_id, l.received_at, l.value
+FROM ({_SCREENED_MESSAGES_SQL}) m JOIN stream_lines l ON l.host = m.host
+ AND epoch_us(l.received_at) BETWEEN epoch_us(m.received_at) - 5000000 AND epoch_us(m.received_at) + 5000000
+WHERE m.prediction = 1
+"""
