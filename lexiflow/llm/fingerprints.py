@@ -7,7 +7,7 @@ they share its k-mers in the same order; moving a passage changes the fingerprin
 plain MinHash would see the same set.
 
 One sort serves all coordinates: the order's leading bits deal the k-mers into
-COORDINATES bins, and each bin gives the tuple of its TUPLE smallest. Only SQL
+2**BIN_BITS bins, and each bin gives the tuple of its TUPLE smallest. Only SQL
 expressions are used, each linear in the text but for the sorting.
 """
 
