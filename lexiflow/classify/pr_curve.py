@@ -7,12 +7,9 @@ is the trapezoid sum along recall, as MLlib's ``BinaryClassificationMetrics``
 computes it without binning.
 
 A point needs the counts of all rows scoring at least ``s``: a running total in
-score order. A curve with a checked, bounded number of points is summed by a
-window per group; a larger or single global curve goes through
-``operators.ordering.running_totals`` over range partitions, so no unbounded
-curve is ever gathered into one task. Scores are rounded
-(``digits``) before grouping, so scores that differ only by floating-point noise
-form one point.
+score order. ``operators.ordering.running_totals`` takes it over range partitions, so no
+curve is ever gathered into one task. Scores can be rounded (``digits``) before grouping,
+so that scores which differ only by floating-point noise form one point.
 """
 
 from __future__ import annotations

@@ -1,5 +1,4 @@
-"""Session-level helpers: where jobs keep checkpoints and outputs, and size checks
-that decide whether a side of a join may be broadcast."""
+"""Session-level helpers: where jobs keep checkpoints and outputs, and how they cut lineage."""
 
 from __future__ import annotations
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 WORK_DIR_CONF = "spark.lexiflow.workDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest side, in rows, that jobs broadcast when its size has been checked.
+# Rows up to which a table counts as bounded, unless the caller names a limit.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
