@@ -69,19 +69,23 @@ def aligned(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int
         exact = whole.find(part, exact + 1)
     if exact >= 0:
         return 0, exact // 4, exact // 4 + len(item)
-    n = len(region)
-    column = np.arange(n + 1)
-    cost, start = np.zeros(n + 1, np.int64), column.copy()
-    for i, c in enumerate(item, 1):
-        # Edits and start travel as one number, so the minimum carries both.
-        both = cost * (n + 1) + start
-        step = np.append((cost[0] + 1) * (n + 1), np.minimum(both[:-1] + (region != c) * (n + 1), both[1:] + n + 1))
-        best = np.minimum.accumulate(step - column * (n + 1)) + column * (n + 1)
-        cost, start = best // (n + 1), best % (n + 1)
-        if cost.min() > budget:
+    # Only diagonals on which an occurrence within budget can lie: its place in the region less that in the item.
+    n, band = len(region), np.arange(len(region) - len(item) + 2 * budget + 1)
+    if not len(band):
+        return None
+    # Edits and start travel as one number, so the minimum carries both.
+    edit, far = n + 1, (len(item) + n + 1) * (n + 1)
+    outside = np.full(budget, far)
+    padded, barred = np.concatenate([outside, region, outside]), np.concatenate([outside, np.zeros(n, np.int64), outside])
+    both = np.where((band >= budget) & (band <= n + budget), band - budget, far)
+    for i, c in enumerate(item):
+        met = slice(i, i + len(band))
+        step = np.minimum(both + (padded[met] != c) * edit + barred[met], np.append(both[1:], far) + edit)
+        both = np.minimum.accumulate(step - band * edit) + band * edit
+        if both.min() // edit > budget:
             return None
-    end = int(cost.argmin())
-    return int(cost[end]), int(start[end]), end
+    end = int((both // edit).argmin())
+    return int(both[end] // edit), int(both[end] % edit), end + len(item) - budget
 
 
 class Index:
@@ -135,7 +139,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark(item_id, text)`` is searched for in passes of a bounded number of
     characters, each over all documents. ``start`` and ``end`` count characters of the
     document. Items whose compared form is shorter than a q-gram, null items and null
-    texts match nothing; clean documents have no row. Equal items are each reported.
+    texts match nothing; clean documents have no row. Equal items are each reported, as are
+    items in documents whose id is repeated or null.
     """
     spark, out = docs.sparkSession, "doc_id long, item_id long, start long, end long, edits int"
     items = benchmark.filter("text IS NOT NULL").select("item_id", "text")
@@ -143,16 +148,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def searching(index):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(d, *hit) for d, t in zip(batch.doc_id, batch.text) if t for hit in index.value.search(t)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"]).astype("int64")
+                rows = [(None if none else d, *hit) for d, none, t in zip(batch.doc_id, batch.unnamed, batch.text) if t for hit in index.value.search(t)]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"], dtype=object).astype("Int64")
 
         return run
 
+    # A column of integers with nulls would reach pandas as floats and lose digits.
+    searched = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
     result, waiting, size = spark.createDataFrame([], out), [], 0
 
     def one_pass(result: DataFrame) -> DataFrame:
         index = spark.sparkContext.broadcast(Index(waiting))
-        return result.union(docs.select("doc_id", "text").mapInPandas(searching(index), out))
+        return result.union(searched.mapInPandas(searching(index), out))
 
     for item_id, text in items.toLocalIterator():
         if waiting and size + len(text) > PASS_CHARACTERS:
