@@ -19,9 +19,11 @@ from lexiflow.operators.joins import (
     profile_enrichment,
     upsert_field,
 )
+from lexiflow.operators.linkage import record_links
 from lexiflow.operators.ordering import global_rank, running_totals
 from lexiflow.operators.records import (
     SchemaMismatch,
+    changed_rows,
     conform,
     label_filter,
     not_null_filter,
@@ -32,6 +34,7 @@ from lexiflow.operators.records import (
 
 __all__ = [
     "SchemaMismatch",
+    "changed_rows",
     "conform",
     "explode_words",
     "frequency_sort",
@@ -50,6 +53,7 @@ __all__ = [
     "preview",
     "profile_enrichment",
     "project_defaults",
+    "record_links",
     "running_totals",
     "top_k",
     "union_all",

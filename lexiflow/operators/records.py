@@ -113,6 +113,17 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return out
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that two versions of a table hold a different number of times, with ``copies_before`` and ``copies_after``.
+
+    Null equals null and nothing else. The versions need the same columns and types.
+    """
+    count = lambda df, was, now: df.withColumns({"copies_before": F.lit(was), "copies_after": F.lit(now)})
+    both = count(before, 1, 0).unionByName(count(after, 0, 1))
+    totals = both.groupBy(*before.columns).agg(F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after"))
+    return totals.filter("copies_before <> copies_after")
+
+
 def preview(df: DataFrame, n: int = 6, show: bool = True) -> DataFrame:
     """Print ``n`` rows with cells untruncated and return those rows as a table."""
     head = df.limit(n)

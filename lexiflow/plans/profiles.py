@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexiflow import schemas
 from lexiflow.functions.text import prefix_values as prefix_expr
-from lexiflow.operators import joins, records
+from lexiflow.operators import joins, linkage, records
 from lexiflow.session import table_path, work_path
 from lexiflow.sources.tables import read_table
 from lexiflow.sources.versions import read_newest, replace_table
@@ -124,6 +124,36 @@ def consolidated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def person_fields(names: DataFrame, genders: DataFrame, employment: DataFrame) -> DataFrame:
+    """``id, first, last, gender, jobTitle``: what tells persons apart, as arrays of comparable values.
+
+    Case and outer white space are dropped, a double-barrelled surname counts as its parts,
+    and values that say nothing are left out.
+    """
+    plain = lambda c: F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    said = lambda values: F.array_distinct(F.filter(values, lambda v: v.isNotNull() & ~v.isin("", "unknown")))
+    gender = F.when(plain("gender") == "f", "female").when(plain("gender") == "m", "male").otherwise(plain("gender"))
+    nothing = F.array().cast("array<string>")
+    rows = (
+        names.select("id", F.array(plain("first")).alias("first"), F.split(plain("last"), "-").alias("last"))
+        .unionByName(genders.select("id", F.array(gender).alias("gender")), allowMissingColumns=True)
+        .unionByName(employment.select("id", F.array(plain("jobTitle")).alias("jobTitle")), allowMissingColumns=True)
+    )
+    return rows.select("id", *[said(F.coalesce(c, nothing)).alias(c) for c in ("first", "last", "gender", "jobTitle")])
+
+
+def person_record_links(spark: SparkSession, data_dir: str, least: float = 0.9) -> DataFrame:
+    """``id, other_id, probability, agreed``: person ids that likely belong to one person, so that profiles can be merged."""
+    people = person_fields(person_names(spark, data_dir), person_genders(spark, data_dir), employment(spark, data_dir))
+    return linkage.record_links(people, ["first", "last", "gender", "jobTitle"], least)
+
+
+def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What job titles changed in the profiles: rows that are there more or less often than before titles were known."""
+    before = joins.name_gender_profiles(person_names(spark, data_dir), person_genders(spark, data_dir))
+    return records.changed_rows(before, build_profiles(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six profile rows, shown with cells untruncated."""
     return records.preview(build_profiles(spark, data_dir), 6)
@@ -181,4 +211,11 @@ FROM ({NAME_GENDER_PROFILES_SQL}) p
 FULL OUTER JOIN ({NOT_NULL_TITLES_SQL}) e ON p.id = e.id
 """
 
+PROFILE_CHANGES_SQL = f"""
+SELECT id, first, last, gender, jobTitle,
+       CAST(sum(1 - later) AS BIGINT) AS copies_before, CAST(sum(later) AS BIGINT) AS copies_after
+FROM (SELECT *, 0 AS later FROM ({NAME_GENDER_PROFILES_SQL}) UNION ALL SELECT *, 1 FROM ({PROFILES_SQL}))
+GROUP BY ALL HAVING sum(1 - later) <> sum(later)
+"""
+
 PREFIXED_IDS_SQL = "SELECT id, 'number' || CAST(id AS VARCHAR) AS value FROM person_names"
