@@ -18,9 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Q = 12
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.05
+#: Length of a q-gram. At half the characters that there are for each edit, an occurrence
+#: within budget always keeps one whole, however short the item and wherever the edits.
+Q = 10
 #: Characters of items that are searched for in one pass over the documents.
 PASS_CHARACTERS = 4_000_000
 _TABLE_BITS = 22
@@ -54,7 +56,7 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     bits = (codes ^ (codes >> 5)).astype(np.int64) & 31
     pairs = bits[:-1] << 5 | bits[1:]
     fours = pairs[:-2] << 10 | pairs[2:]
-    return (fours[:-8] << 20 | fours[4:-4]) << 20 | fours[8:]
+    return (fours[:-6] << 20 | fours[4:-2]) << 10 | pairs[8:]
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -97,7 +99,7 @@ class Index:
         grams = [_grams(c) for c in self.codes]
         size = np.array([len(g) for g in grams], np.int64)
         self.budget = np.array([int(EDIT_SHARE * len(c)) for c in self.codes], np.int64)
-        # A short item's bound can fall to nothing; then a single shared q-gram marks a region.
+        # Items shorter than a q-gram have none to share.
         self.least = np.maximum(1, size - Q * self.budget)
         flat = np.concatenate([*grams, np.zeros(0, np.int64)])
         order = np.argsort(flat, kind="stable")

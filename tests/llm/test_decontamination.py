@@ -33,6 +33,23 @@ def test_alignment_finds_what_the_full_table_finds():
     assert 200 < found < 800
 
 
+def test_every_occurrence_within_budget_is_found():
+    r = random.Random(11)
+    word = lambda n: "".join(r.choice("abcdefghijklmnop") for _ in range(n))
+    for n in [*range(D.Q, 64), 100, 199, 200, 400]:
+        for _ in range(6):
+            item = word(n)
+            budget, changed = int(D.EDIT_SHARE * n), list(item)
+            for i in range(budget):  # as far apart as can be, so the pieces between them are shortest
+                at = (2 * i + 1) * n // (2 * budget) if r.random() < 0.5 else (i + 1) * n // (budget + 1)
+                changed[at] = r.choice(["", "x", changed[at] + "y"])
+            before = word(r.randrange(50))
+            hits = D.Index([(5, item)]).search(f"{before} {''.join(changed)} {word(30)}")
+            assert hits and all(i == 5 and edits <= budget for i, _, _, edits in hits), (n, item, changed)
+            assert any(abs(start - len(before) - 1) <= budget for _, start, _, _ in hits)
+        assert D.Index([(5, item)]).search(word(300)) == []
+
+
 def test_documents_without_an_id(spark):
     item = "the quick brown fox jumps over the lazy dog near the river bank"
     docs = spark.createDataFrame([(None, f"so {item}"), ((1 << 60) + 1, item), (None, None), (3, "clean")], "doc_id long, text string")
