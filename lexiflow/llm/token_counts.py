@@ -4,9 +4,10 @@ A tokenizer of the supported kind never merges across white space, so a text's
 count is the sum over its white-space separated pre-tokens. Each distinct
 pre-token of the corpus is encoded once; documents hold how often they use it.
 
-The most frequent pre-tokens, a bounded number, are sent to every task and added
-up where the text is read. Only the rare rest is joined by a shuffle, so a word
-that every text uses never becomes a hot join key.
+The most frequent pre-tokens, a bounded number of bounded length, are sent to every
+task and added up where the text is read. Only the rest is joined by a shuffle, so a
+word that every text uses never becomes a hot join key. In text without spaces a
+pre-token can be a whole line; such long ones are always joined.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from lexiflow.llm.text import blocks, tokenizer
 from lexiflow.session import freeze
 
-#: Frequent pre-tokens sent to every task, at most.
-FREQUENT = 300_000
+#: Frequent pre-tokens sent to every task, at most, and the characters that one of them has at most.
+FREQUENT, LONGEST = 300_000, 64
 
 
 def _pretokens(text: str | None) -> list[str]:
@@ -93,16 +94,16 @@ def count_tokens(docs: DataFrame, definition: str, frequent: int = FREQUENT) ->
     pieces = freeze(totals.mapInPandas(_piece_counts(definition), "pretoken string, n long, pieces long"))
 
     # Eighths of a doubling: at most some five hundred classes of frequency, whatever the corpus.
-    level = F.floor(8 * F.log2("n"))
+    level, short = F.floor(8 * F.log2("n")), pieces.filter(F.length("pretoken") <= LONGEST)
     lowest, room = float("inf"), frequent
-    for least, size in sorted(((r[0], r[1]) for r in pieces.groupBy(level).count().collect()), reverse=True):
+    for least, size in sorted(((r[0], r[1]) for r in short.groupBy(level).count().collect()), reverse=True):
         room -= size
         if room < 0:
             break
         lowest = least
     known = {}
     if lowest < float("inf"):
-        head = pieces.filter(level >= int(lowest)).select("pretoken", "pieces").toPandas()
+        head = short.filter(level >= int(lowest)).select("pretoken", "pieces").toPandas()
         known = dict(zip(head.pretoken, head.pieces.tolist()))
     sent = docs.sparkSession.sparkContext.broadcast(known)
 
