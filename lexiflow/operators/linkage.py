@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from lexiflow.session import freeze
 
+#: A value is common if at least one in so many ids holds it. There are at most this many times the values of an id.
+COMMON = 10_000
+
 _COMBINATION = "array<struct<information: double, least: double, key: bigint>>"
 
 
@@ -53,12 +56,16 @@ def informed_values(records: DataFrame, fields: Sequence[str]) -> tuple[DataFram
     each = records.select("id", field_values.alias("v")).select("id", "v.field", F.explode("v.held").alias("value"))
     each = freeze(each.filter(F.col("value").isNotNull()).distinct())
     size = each.select("id").distinct().count()
-    holders = each.groupBy("field", "value").agg(F.count("*").alias("n"))
+    holders = freeze(each.groupBy("field", "value").agg(F.count("*").alias("n")))
     chance = np.zeros(len(fields))
     for field, share in holders.groupBy("field").agg(F.sum((F.col("n") / max(size, 1)) ** 2)).collect():
         chance[field] = min(share, 0.99)
     value = F.struct("field", F.log(size / F.col("n")).alias("information"), "value")
-    found = each.join(holders, ["field", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(value)).alias("values"))
+    # Values of many ids would be hot keys. They are few, whatever the number of ids, so they are broadcast.
+    common = F.col("n") * COMMON >= size
+    met = each.join(F.broadcast(holders.filter(common)), ["field", "value"], "left")
+    rare = met.filter("n IS NULL").drop("n").join(holders.filter(~common), ["field", "value"])
+    found = met.filter("n IS NOT NULL").unionByName(rare).groupBy("id").agg(F.sort_array(F.collect_list(value)).alias("values"))
     return freeze(found), size, chance
 
 

@@ -28,7 +28,9 @@ def people():
     return rows + twice
 
 
-def test_no_possible_pair_is_missed(spark, people):
+@pytest.mark.parametrize("common", [20, 10_000])
+def test_no_possible_pair_is_missed(spark, people, common, monkeypatch):
+    monkeypatch.setattr(linkage, "COMMON", common)
     valued, size, _ = linkage.informed_values(spark.createDataFrame(people, SCHEMA), FIELDS)
     found = {(r.id, r.other_id): tuple(r[f] for f in FIELDS) for r in linkage.likely_pairs(valued, size, FIELDS).collect()}
 
