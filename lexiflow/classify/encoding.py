@@ -8,6 +8,7 @@ the weight again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -67,6 +68,16 @@ def term_statistics(term_counts: DataFrame) -> DataFrame:
     )
 
 
+def term_totals(folded: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
+    """``by..., term, total``: occurrences of each term in distinct lines, copies counted.
+
+    Tokens are summed where they are made, so no table of term counts by line is shuffled.
+    """
+    tokens = tokenizer(text_col).transform(folded.select(*by, COPIES, text_col))
+    terms = tokens.select(*by, COPIES, F.explode(TOKENS).alias("term"))
+    return terms.groupBy(*by, "term").agg(F.sum(COPIES).cast("long").alias("total"))
+
+
 def cap_vocabulary(stats: DataFrame, max_terms: int = MAX_TERMS, distinct_terms: int | None = None) -> DataFrame:
     """Keep the ``max_terms`` terms with the largest total; ties at the cut by term.
 

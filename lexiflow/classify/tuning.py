@@ -2,19 +2,19 @@
 
 Fitting one model per grid value and fold repeats the same counting hundreds of
 times: the class and term counts do not depend on the smoothing. This module
-counts once per fold, then scores every grid value in one pass over the
-validation rows:
+counts once per fold, then scores every line at every grid value:
 
 1. Count each term's class-1 occurrences per fold; a fold's training counts are
-   the totals minus its own. This table has at most folds x vocabulary rows, so
-   it is broadcast (behind a row check) to the validation rows.
-2. Give each validation row the training counts of its terms (zero for unseen
-   terms); rows stay partitioned by line id, so this needs one shuffle in all.
-   Rows with identical term counts are then merged into one weighted row.
-3. For each grid value ``a``, compute ``raw_1`` of the row with the formulas of
-   ``bayes`` inside the row (array functions, no join with the grid).
-4. Compute the area under the PR curve by ``raw_1`` per grid value and fold with
-   ``pr_curve.area_under_pr`` and average over the folds.
+   the totals minus its own. This table is as long as the vocabulary, which is
+   capped, so every task can hold it.
+2. Reduce each line to the training counts of its terms and merge lines that
+   are then alike: they score alike at every grid value.
+3. For each grid value ``a``, compute ``raw_1`` of the line with the formulas of
+   ``bayes`` and take the exact area under the PR curve per fold.
+
+A line has one score per grid value, so all scores together are many times the
+input. They are therefore made in rounds of a few grid values, and the shuffle
+files of a round are released before the next: disk use does not grow with the grid.
 
 Only ``raw_1`` is needed: the area ranks rows by it, as MLlib's evaluator does
 with its default raw-prediction column.
@@ -22,13 +22,20 @@ with its default raw-prediction column.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.classify.bayes import LABEL, safe_log
-from lexiflow.classify.encoding import COPIES
+from lexiflow.classify.encoding import COPIES, TOKENS
 from lexiflow.classify.pr_curve import area_under_pr
 
 # The smoothing grid: 0 to 1 in steps of 0.005 (201 values).
@@ -47,7 +54,6 @@ def grid_scores(
     vocab_size: int,
     grid: Sequence[float],
     num_classes: int = 2,
-    engine: str = "arrow",
     folds: int = 3,
 ) -> DataFrame:
     """``grid_index, fold, line_id, indexedLabel, copies, raw_1`` for every validation row.
@@ -55,8 +61,8 @@ def grid_scores(
     Rows of a fold and class with identical term counts are merged first: ``copies``
     then counts all of them and ``line_id`` is the smallest of their ids.
 
-    ``engine="arrow"`` evaluates the grid with numpy per Arrow batch (fast);
-    ``engine="jvm"`` uses Spark array functions only (kept as a cross-check).
+    Uses Spark joins and array functions only and makes all scores at once: a
+    cross-check of ``cross_validate`` for small tables.
 
     ``rows``: ``line_id, indexedLabel, copies, fold`` (training rows, one per distinct
     line); ``term_counts``: ``line_id, term, count`` restricted to the vocabulary.
@@ -121,11 +127,6 @@ def grid_scores(
         F.sum(COPIES).alias(COPIES), F.min("line_id").alias("line_id")
     )
 
-    if engine == "arrow":
-        return _arrow_raw_1(scored_rows, grid, v, k)
-    if engine != "jvm":
-        raise ValueError("engine must be 'arrow' or 'jvm'")
-
     def raw_1(a):
         prior = safe_log(F.col("n1_ex") + a) - F.log(F.col("n_ex") + k * a)
         denominator = F.when(
@@ -146,82 +147,172 @@ def grid_scores(
     )
 
 
-# Rows x grid values computed per numpy block, bounding a task's working memory.
+# Term counts x grid values computed per numpy block, bounding a task's working memory.
 _BLOCK_CELLS = 4_000_000
 
+# Scores made and shuffled in one round; a round takes one grid value at least.
+_ROUND_SCORES = 1 << 25
+
+# Distinct lines above which a curve is cut into several ranges of scores, each ranked by a task.
+_RANGE_LINES = 1 << 22
 
-def _arrow_raw_1(scored_rows: DataFrame, grid: Sequence[float], v: float, k: int) -> DataFrame:
-    """``raw_1`` for every grid value, computed per Arrow batch with numpy.
+# Scores of one batch of lines over one range of one curve; see ``_pack_curve``.
+_PACKED = ["grid_index", "fold", "range", "above_tp", "above_n", "positives", "scores", "weights"]
 
-    The same formula as the ``jvm`` engine; the grid is evaluated as one matrix
-    operation per block of rows instead of 201 interpreted lambda calls per term.
+
+def _training_counts(lines: DataFrame, vocabulary: DataFrame, folds: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms, and by fold and term the class-1 occurrences in all *other* folds."""
+    spam = lines.filter(F.col(LABEL) == 1.0).select("fold", COPIES, F.explode(TOKENS).alias("term"))
+    own = [F.sum(F.when(F.col("fold") == f, F.col(COPIES)).otherwise(0)).alias(f"t{f}") for f in range(folds)]
+    # As long as the vocabulary, which is capped.
+    table = vocabulary.join(spam.groupBy("term").agg(*own), "term", "left").fillna(0).toArrow()
+    counts = np.stack([table[f"t{f}"].to_numpy() for f in range(folds)])
+    return table["term"].combine_chunks(), counts.sum(axis=0) - counts
+
+
+def _merged_lines(lines: DataFrame, terms: pa.Array, places: np.ndarray, span: int) -> DataFrame:
+    """``fold, indexedLabel, terms, copies``: lines that score alike as one.
+
+    ``terms`` packs pairs of 32-bit integers: the place of a training count among all
+    distinct ones (``places``, by fold and term) and how many tokens of the line have it.
     """
-    import numpy as np
-    import pandas as pd
-
-    grid_values = np.asarray(list(grid), dtype="float64")
-
-    def kernel(batches):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            for pdf in batches:
-                n = len(pdf)
-                t1 = pdf["t1"].to_numpy()
-                x = pdf["x"].to_numpy()
-                lengths = np.fromiter((len(a) for a in t1), dtype=np.int64, count=n)
-                sums = np.zeros((n, len(grid_values)))
-                start = 0
-                while start < n:
-                    stop, cells = start, 0
-                    while stop < n and (cells == 0 or cells + lengths[stop] * len(grid_values) <= _BLOCK_CELLS):
-                        cells += lengths[stop] * len(grid_values)
-                        stop += 1
-                    rows = np.nonzero(lengths[start:stop])[0] + start
-                    if len(rows):
-                        flat_t = np.concatenate([t1[i] for i in rows]).astype("float64")
-                        flat_x = np.concatenate([x[i] for i in rows]).astype("float64")
-                        contrib = flat_x[:, None] * np.log(flat_t[:, None] + grid_values[None, :])
-                        offsets = np.concatenate([[0], np.cumsum(lengths[rows])[:-1]])
-                        sums[rows] = np.add.reduceat(contrib, offsets, axis=0)
-                    start = stop
-                n1 = pdf["n1_ex"].to_numpy()[:, None]
-                nn = pdf["n_ex"].to_numpy()[:, None]
-                t1_total = pdf["T1_ex"].to_numpy()[:, None]
-                length = pdf["length"].to_numpy()[:, None]
-                prior = np.log(n1 + grid_values) - np.log(nn + k * grid_values)
-                denominator = np.where(length > 0, length * np.log(t1_total + v * grid_values), 0.0)
-                raw = prior - denominator + sums
-                yield pd.DataFrame(
-                    {
-                        "fold": pdf["fold"],
-                        "line_id": pdf["line_id"],
-                        LABEL: pdf[LABEL],
-                        COPIES: pdf[COPIES],
-                        "raw": list(raw),
-                    }
-                )
-
-    inputs = scored_rows.select(
-        "fold",
-        "line_id",
-        LABEL,
-        COPIES,
-        F.transform("terms", lambda t: t["t1_ex"]).alias("t1"),
-        F.transform("terms", lambda t: t["x"]).alias("x"),
-        "length",
-        "n_ex",
-        "n1_ex",
-        "T1_ex",
-    )
-    out_schema = f"fold int, line_id bigint, {LABEL} double, {COPIES} bigint, raw array<double>"
-    computed = inputs.mapInPandas(kernel, schema=out_schema)
-    return computed.select(
-        "fold", "line_id", LABEL, COPIES, F.posexplode("raw").alias("grid_index", "raw_1")
+    shared = lines.sparkSession.sparkContext.broadcast((terms, places))
+
+    def pack(batches):
+        known_terms, place = shared.value
+        for batch in batches:
+            tokens, fold = batch.column(TOKENS), batch.column("fold").to_numpy()
+            row = np.repeat(np.arange(len(fold)), pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
+            found = pc.index_in(tokens.flatten(), value_set=known_terms)
+            row = row[found.is_valid().to_numpy(zero_copy_only=False)]
+            keys, counts = np.unique(row * span + place[fold[row], found.drop_null().to_numpy()], return_counts=True)
+            pairs = np.stack([keys % span, counts], axis=1).astype("<i4")
+            ends = 8 * np.searchsorted(keys, np.arange(len(fold) + 1) * span)
+            packed = pa.Array.from_buffers(
+                pa.binary(), len(fold), [None, pa.py_buffer(ends.astype("int32")), pa.py_buffer(pairs.tobytes())]
+            )
+            columns = [batch.column("fold"), batch.column(LABEL), batch.column(COPIES), packed]
+            yield pa.RecordBatch.from_arrays(columns, names=["fold", LABEL, COPIES, "terms"])
+
+    packed = lines.select("fold", LABEL, COPIES, TOKENS).mapInArrow(
+        pack, f"fold int, {LABEL} double, {COPIES} bigint, terms binary"
     )
+    return packed.groupBy("fold", LABEL, "terms").agg(F.sum(COPIES).alias(COPIES))
+
+
+def _raw_1(terms: Sequence[bytes], fold: np.ndarray, grid: np.ndarray, counts: np.ndarray, others: np.ndarray, v: float, k: int):
+    """``raw_1`` by line and grid value. ``others``: rows, class-1 rows and class-1 terms outside each fold."""
+    sizes = np.fromiter((len(t) // 8 for t in terms), dtype=np.int64, count=len(terms))
+    pairs = np.frombuffer(b"".join(terms), "<i4").reshape(-1, 2)
+    used, place = np.unique(pairs[:, 0], return_inverse=True)
+    times = pairs[:, 1].astype("float64")
+    sums, length = np.zeros((len(terms), len(grid))), np.zeros((len(terms), 1))
+    filled, ends = np.flatnonzero(sizes), np.cumsum(sizes[sizes > 0])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logs = np.log(counts[used][:, None] + grid)
+        start = done = 0
+        while start < len(filled):
+            stop = max(start + 1, int(np.searchsorted(ends, done + _BLOCK_CELLS // len(grid), side="right")))
+            block, starts = slice(done, ends[stop - 1]), np.append(done, ends[start : stop - 1]) - done
+            sums[filled[start:stop]] = np.add.reduceat(times[block, None] * logs[place[block]], starts, axis=0)
+            length[filled[start:stop], 0] = np.add.reduceat(times[block], starts)
+            start, done = stop, ends[stop - 1]
+        n, n1, t1 = (others[i][fold][:, None] for i in range(3))
+        prior = np.log(n1 + grid) - np.log(n + k * grid)
+        raw = prior - np.where(length > 0, length * np.log(t1 + v * grid), 0.0) + sums
+    # Spark orders NaN above every number.
+    return np.where(np.isnan(raw), np.inf, raw)
+
+
+def _pack_curve(scores: np.ndarray, weights: np.ndarray, borders: np.ndarray):
+    """Per range of scores: its number, positives and rows above it, all positives, its scores and weights.
+
+    Weights are copies, negative for rows of class 0. ``borders`` ascend.
+    """
+    lowest = np.isneginf(scores)
+    if lowest.any():  # These tie and may be most rows.
+        w = weights[lowest]
+        scores = np.append(scores[~lowest], [-np.inf, -np.inf])
+        weights = np.append(weights[~lowest], [w[w > 0].sum(), w[w < 0].sum()])
+    part = np.searchsorted(borders, scores, side="right")
+    positives = weights[weights > 0].sum()
+    for i in range(len(borders) + 1):
+        above, inside = weights[part > i], part == i
+        yield i, above[above > 0].sum(), np.abs(above).sum(), positives, scores[inside].tobytes(), weights[inside].tobytes()
+
+
+def _range_area(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The part of a curve's area that lies over one range of scores (NaN without positives)."""
+    scores = np.frombuffer(b"".join(pdf["scores"]), "float64")
+    weights = np.frombuffer(b"".join(pdf["weights"]), "int64")
+    positives, area = pdf["positives"].sum(), 0.0
+    if positives == 0:
+        area = math.nan
+    elif len(scores):
+        order = np.argsort(scores)[::-1]
+        scores, weights = scores[order], weights[order]
+        points = np.flatnonzero(np.append(True, scores[1:] != scores[:-1]))
+        tp, n = np.add.reduceat(np.maximum(weights, 0), points), np.add.reduceat(np.abs(weights), points)
+        tp_cum, n_cum = pdf["above_tp"].sum() + np.cumsum(tp), pdf["above_n"].sum() + np.cumsum(n)
+        precision = tp_cum / n_cum
+        before = np.where(n_cum > n, (tp_cum - tp) / np.maximum(n_cum - n, 1), precision)
+        area = float((tp / positives * (precision + before) / 2.0).sum())
+    return pd.DataFrame({"grid_index": pdf["grid_index"][:1], "fold": pdf["fold"][:1], "area": [area]})
+
+
+def _areas(lines: DataFrame, vocabulary: DataFrame, v: float, grid: Sequence[float], k: int, folds: int) -> dict[int, list[float]]:
+    """The area of every fold by grid index. ``lines``: ``indexedLabel, copies, fold, tokens``."""
+    terms, excluded = _training_counts(lines, vocabulary, folds)
+    counts, places = np.unique(excluded, return_inverse=True)
+    merged = _merged_lines(lines, terms, places.reshape(excluded.shape), max(1, len(counts))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spam = F.when(F.col(LABEL) == 1.0, F.col(COPIES)).otherwise(0)
+        sizes = merged.groupBy("fold").agg(F.count(F.lit(1)), F.sum(COPIES), F.sum(spam)).collect()
+        own = np.zeros((2, folds))
+        for fold, _, n, n1 in sizes:
+            own[:, fold] = n, n1
+        others = np.vstack([own.sum(axis=1, keepdims=True) - own, excluded.sum(axis=1)])
+        total = sum(r[1] for r in sizes)
+        ranges, step = 1 + total // _RANGE_LINES, max(1, _ROUND_SCORES // max(1, total))
+        # The borders only even out the ranges; the areas do not depend on them.
+        some = merged.sample(min(1.0, 200 * ranges / total), seed=1).select("fold", "terms").collect() if ranges > 1 else []
+        found = defaultdict(list)
+        for first in range(0, len(grid), step):
+            values = np.asarray(grid[first : first + step], dtype="float64")
+            borders = np.zeros((len(values), 0))
+            if some:
+                sampled = _raw_1([bytes(r["terms"]) for r in some], np.array([r["fold"] for r in some]), values, counts, others, v, k)
+                borders = np.sort(sampled, axis=0)[[len(some) * i // ranges for i in range(1, ranges)]].T
+
+            def curves(batches, first=first, values=values, borders=borders):
+                for batch in batches:
+                    fold, copies = batch.column("fold").to_numpy(), batch.column(COPIES).to_numpy()
+                    weights = np.where(batch.column(LABEL).to_numpy() == 1.0, copies, -copies)
+                    raw = _raw_1(batch.column("terms").to_pylist(), fold, values, counts, others, v, k)
+                    out = []
+                    for f in np.unique(fold):
+                        mine = fold == f
+                        for i, scores in enumerate(np.ascontiguousarray(raw[mine].T)):
+                            out += [(first + i, int(f), *part) for part in _pack_curve(scores, weights[mine], borders[i])]
+                    if out:
+                        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], names=_PACKED)
+
+            packed = merged.mapInArrow(curves, ", ".join([f"{c} bigint" for c in _PACKED[:6]] + [f"{c} binary" for c in _PACKED[6:]]))
+            parts = packed.groupBy("grid_index", "fold", "range").applyInPandas(_range_area, "grid_index bigint, fold bigint, area double").rdd
+            for grid_index, fold, area in parts.collect():
+                found[grid_index, fold].append(area)
+            parts.cleanShuffleDependencies(blocking=True)
+    finally:
+        merged.unpersist()
+    areas = defaultdict(list)
+    for (grid_index, _), pieces in sorted(found.items()):
+        areas[grid_index].append(math.fsum(pieces))
+    return areas
 
 
 def cross_validate(
     rows: DataFrame,
-    term_counts: DataFrame,
+    terms: DataFrame,
     vocab_size: int,
     grid: Sequence[float] | None = None,
     num_classes: int = 2,
@@ -230,20 +321,33 @@ def cross_validate(
 ) -> DataFrame:
     """``smoothing, mean_area, best``: one row per grid value.
 
+    ``rows``: ``indexedLabel, copies, fold`` of the training lines, either with their
+    ``tokens``, and ``terms`` is the vocabulary, or with their ``line_id``, and ``terms``
+    holds ``line_id, term, count`` restricted to the vocabulary. The first needs no join.
+
+    ``engine="jvm"`` takes the scores of ``grid_scores`` (term counts only).
+
     ``best`` marks the highest mean area, the smallest smoothing on ties. A fold without both classes has no area and
     raises an error, as its mean would be undefined.
     """
     grid = list(grid) if grid is not None else smoothing_grid()
-    scores = grid_scores(rows, term_counts, vocab_size, grid, num_classes, engine, folds)
-    areas = area_under_pr(scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold"))
-    summary = areas.groupBy("grid_index").agg(
-        F.avg("area").alias("mean_area"), F.count(F.lit(1)).alias("folds_scored"),
-        F.sum(F.when(F.isnan("area") | F.col("area").isNull(), 1).otherwise(0)).alias("undefined"),
-    )
-    checked = summary.collect()
-    if any(r["folds_scored"] != folds or r["undefined"] for r in checked):
+    if engine == "jvm":
+        scores = grid_scores(rows, terms, vocab_size, grid, num_classes, folds)
+        areas = defaultdict(list)
+        for r in area_under_pr(scores, "raw_1", LABEL, 1.0, COPIES, group_by=("grid_index", "fold")).collect():
+            areas[r["grid_index"]].append(math.nan if r["area"] is None else r["area"])
+    elif engine == "arrow":
+        if TOKENS not in rows.columns:
+            repeated = F.flatten(F.collect_list(F.array_repeat("term", F.col("count").cast("int"))))
+            tokens = terms.groupBy("line_id").agg(repeated.alias(TOKENS))
+            rows = rows.join(tokens, "line_id", "left").withColumn(TOKENS, F.coalesce(TOKENS, F.array().cast("array<string>")))
+            terms = terms.select("term").distinct()
+        areas = _areas(rows, terms.select("term"), float(vocab_size), grid, int(num_classes), folds)
+    else:
+        raise ValueError("engine must be 'arrow' or 'jvm'")
+    if len(areas) < len(grid) or any(len(a) != folds or math.isnan(sum(a)) for a in areas.values()):
         raise ValueError("a cross-validation fold lacks rows of a class; use fewer folds or more data")
-    best_index = min(checked, key=lambda r: (-r["mean_area"], grid[r["grid_index"]]))["grid_index"]
-    spark = rows.sparkSession
-    out = [(float(grid[r["grid_index"]]), float(r["mean_area"]), r["grid_index"] == best_index) for r in checked]
-    return spark.createDataFrame(out, "smoothing double, mean_area double, best boolean")
+    means = [math.fsum(areas[i]) / folds for i in range(len(grid))]
+    best = min(range(len(grid)), key=lambda i: (-means[i], grid[i]))
+    out = [(float(a), mean, i == best) for i, (a, mean) in enumerate(zip(grid, means))]
+    return rows.sparkSession.createDataFrame(out, "smoothing double, mean_area double, best boolean")

@@ -77,7 +77,7 @@ class SpamCorpus:
 
     @cached_property
     def _term_statistics(self) -> DataFrame:
-        return self._keep(encoding.term_statistics(self.all_term_counts))
+        return self._keep(encoding.term_totals(self.folded))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -140,19 +140,18 @@ class SpamCorpus:
         return bayes.fit_classifier(self.encode(rows), smoothing)
 
     def coefficients(self, rows: DataFrame, smoothing: float) -> DataFrame:
-        class_rows, class_terms = bayes.class_statistics(
-            rows.select("line_id", LABEL, COPIES), self.term_counts.select("line_id", "term", "count")
-        )
+        class_rows = rows.groupBy(LABEL).agg(F.sum(COPIES).cast("double").alias("n"))
+        totals = encoding.term_totals(rows, by=[LABEL])
+        if self.vocab_size == self.max_terms:
+            totals = encoding.in_vocabulary(totals, self.vocabulary)
+        class_terms = totals.select(LABEL, "term", F.col("total").cast("double").alias("T"))
         return bayes.coefficients(
             class_rows, class_terms, self.vocabulary, self.vocab_size, smoothing, len(self.class_labels)
         )
 
     def cross_validate(self, grid=None) -> DataFrame:
-        rows = self.training.select("line_id", LABEL, COPIES, "fold")
-        counts = self.term_counts.join(rows.select("line_id"), "line_id", "left_semi")
-        return tuning.cross_validate(
-            rows, counts.select("line_id", "term", "count"), self.vocab_size, grid, len(self.class_labels)
-        )
+        rows = encoding.tokenizer().transform(self.training).select(LABEL, COPIES, "fold", encoding.TOKENS)
+        return tuning.cross_validate(rows, self.vocabulary, self.vocab_size, grid, len(self.class_labels))
 
 
 def _repeat(df: DataFrame) -> DataFrame:

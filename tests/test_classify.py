@@ -1,4 +1,5 @@
 import math
+import pathlib
 import random
 
 import pytest
@@ -151,6 +152,41 @@ def test_sweep_matches_fold_by_fold_fits(spark, corpus):
         assert jvm[a] == pytest.approx(result[a], abs=1e-9)
 
 
+def made_up_lines(spark, n):
+    """Distinct training lines made up for the test, a third of them spam."""
+    rnd = random.Random(3)
+    rows = [(i, float(i % 3 == 0), rnd.randint(1, 3), rnd.randrange(3), [f"w{int(rnd.random() ** 2 * 60) + (i % 3 == 0) * 9}" for _ in range(rnd.randint(0, 12))])
+            for i in range(n)]
+    return spark.createDataFrame(rows, "line_id long, indexedLabel double, copies long, fold int, tokens array<string>").repartition(4)
+
+
+def test_sweep_leaves_no_scores_on_disk(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        return sum(f.stat().st_size for d in blocks.localDirsString() for f in pathlib.Path(d).rglob("shuffle_*.data"))
+
+    lines = made_up_lines(spark, 3000)
+    vocabulary = lines.select(F.explode("tokens").alias("term")).distinct()
+    before = shuffled()
+    assert tuning.cross_validate(lines, vocabulary, vocabulary.count()).count() == 201
+    # One score of eight bytes for each line and grid value would be 4.8 MB.
+    assert shuffled() - before < 1_000_000
+
+
+def test_sweep_in_rounds_and_ranges_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "_ROUND_SCORES", 2000)
+    monkeypatch.setattr(tuning, "_RANGE_LINES", 150)
+    monkeypatch.setattr(tuning, "_BLOCK_CELLS", 100)
+    lines, grid = made_up_lines(spark, 900), [0.0, 0.3, 1.0]
+    counts = lines.select("line_id", F.explode("tokens").alias("term")).groupBy("line_id", "term").agg(F.count("*").alias("count"))
+    vocabulary = counts.select("term").distinct()
+    size = vocabulary.count()
+    got = {r["smoothing"]: r["mean_area"] for r in tuning.cross_validate(lines, vocabulary, size, grid).collect()}
+    expected = {r["smoothing"]: r["mean_area"] for r in tuning.cross_validate(lines.drop("tokens"), counts, size, grid, engine="jvm").collect()}
+    assert got == pytest.approx(expected, abs=1e-9)
+
+
 def test_split_and_fold_bounds(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     split = spam.stratified_split(spark, data_dir)
