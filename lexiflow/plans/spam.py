@@ -23,7 +23,7 @@ from lexiflow.classify import bayes, encoding, persist, pr_curve, splits, tuning
 from lexiflow.classify.bayes import LABEL
 from lexiflow.classify.encoding import COPIES
 from lexiflow.plans.messages import DISTINCT_LINES_SQL, labelled_rows, malformed_line_quarantine, tokens_sql
-from lexiflow.session import files_version, fresh_path, table_path, work_path
+from lexiflow.session import files_version, freeze, fresh_path, table_path, work_path
 from lexiflow.sources import labelled as labelled_src
 from lexiflow.sources.numbering import number_lines
 from lexiflow.sources.versions import new_version
@@ -36,7 +36,7 @@ POSITIVE_LABEL = "spam"
 class SpamCorpus:
     """Intermediate tables of the classifier over one folder of input tables.
 
-    ``labelled(line_id, label, text)`` takes the place of the folder's labelled lines.
+    ``labelled(line_id, label, text)`` takes the place of the folder's labelled lines; its ids are unique.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, max_terms: int = encoding.MAX_TERMS, labelled: DataFrame | None = None):
@@ -65,6 +65,8 @@ class SpamCorpus:
     @cached_property
     def folded(self) -> DataFrame:
         """Distinct labelled lines with their ``copies``."""
+        if self._given is not None:  # No line comes twice, so there is nothing to shuffle.
+            return self._keep(self._given.withColumn(COPIES, F.lit(1).cast("long")))
         return self._keep(encoding.fold_copies(self.labelled))
 
     @cached_property
@@ -367,7 +369,8 @@ def train_on_text_files(spark: SparkSession, folder: str, model_dir: str, regist
     ``spam``, scored by the reloaded model.
     """
     version = new_version()
-    lines = number_lines(spark.read.text(folder), registry)
+    # Every later step reads the numbered lines again; frozen, they need no join with the registry each time.
+    lines = freeze(number_lines(spark.read.text(folder), registry))
     labelled_src.malformed_lines(lines).write.parquet(f"{model_dir}/{version}/quarantine")
     corpus = SpamCorpus(spark, folder, labelled=labelled_src.labelled_text_scan(lines))
     metrics = train_on_corpus(corpus, model_dir, version, grid)

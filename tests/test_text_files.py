@@ -57,3 +57,17 @@ def test_training_keeps_ids_and_sides(spark, scratch):
         assert (runs[1][i].label, runs[1][i].text, runs[1][i].split) == (r.label, r.text, r.split)
         assert r.prediction == (r.label == "spam")
     assert 0.45 < sum(r.split == "train" for r in runs[0].values()) / 240 < 0.75
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbered_lines_are_joined_once_and_not_folded(spark, scratch):
+    lines = [f"spam,WIN prize {i}" if i % 3 == 0 else f"ham,at home {i}" for i in range(60)]
+    folder = _write(f"{scratch}/1", {"a": "\n".join(lines)})
+    scored, _ = spam.train_on_text_files(spark, folder, f"{scratch}/model", f"{scratch}/ids", grid=[1.0])
+    assert "Join" not in _plan(scored) and scored.count() == 60
+    corpus = spam.SpamCorpus(spark, folder, labelled=scored.select("line_id", "label", "text"))
+    assert "Exchange" not in _plan(corpus.folded) and corpus.folded.filter("copies = 1").count() == 60
+    corpus.close()
